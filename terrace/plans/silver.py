@@ -64,29 +64,24 @@ def file_date(arrivals: DataFrame) -> F.Column:
     return compact_date(arrivals["dtadfile"])
 
 
-def immigration(
-    arrivals: DataFrame,
-    labels: DataFrame,
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Typed, decoded, renamed arrivals with one row per admission id (``cicid``).
-
-    ``cicid`` is cast to int first and the key is deduplicated on that; for a
-    repeated ``cicid`` the row filed last wins (a NULL file date is oldest),
-    so a re-sent record replaces the earlier version, and every value comes
-    from that one row.  ``columns`` limits the output (``cicid`` is always
-    kept) so a query moves only what it needs through the dedup shuffle.
-    """
-    wanted = [c for c in (columns or SILVER_IMMIGRATION) if c != "cicid"]
+def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
+    """Raw arrival columns (besides ``cicid``) needed for the given silver columns."""
     raw_for = dict(IMMIGRATION_COLUMNS)
-    raw_cols = [raw_for[c] for c in wanted]
-    keyed = arrivals.select(
+    return [raw_for[c] for c in (columns or SILVER_IMMIGRATION) if c != "cicid"]
+
+
+def keyed_arrivals(arrivals: DataFrame, raw_cols: Sequence[str]) -> DataFrame:
+    """Raw arrivals with ``cicid`` cast to int (the dedup key) and the file date parsed."""
+    return arrivals.select(
         to_int(arrivals["cicid"], DoubleType()).alias("cicid"),
         *raw_cols,
         file_date(arrivals).alias("__filed"),
     )
-    one = dedup_by_key(keyed, ["cicid"], latest_by=F.col("__filed")).drop("__filed")
-    typed = cast_columns(one, INT_COLUMNS)
+
+
+def typed_arrivals(one_per_key: DataFrame, labels: DataFrame, raw_cols: Sequence[str]) -> DataFrame:
+    """Cast, convert dates, decode codes and rename: raw columns -> silver columns."""
+    typed = cast_columns(one_per_key.drop("__filed"), INT_COLUMNS)
     conversions = {
         "arrdate": sas_date("arrdate"),
         "depdate": sas_date("depdate"),
@@ -98,7 +93,26 @@ def immigration(
     if codes:
         typed = decode_labels(typed, labels, codes, numeric=NUMERIC_CODES)
     renamed = rename_columns(typed, IMMIGRATION_RENAMES)
-    return renamed.select("cicid", *wanted)
+    return renamed.select("cicid", *[IMMIGRATION_RENAMES.get(c, c) for c in raw_cols])
+
+
+def immigration(
+    arrivals: DataFrame,
+    labels: DataFrame,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Typed, decoded, renamed arrivals with one row per admission id (``cicid``).
+
+    ``cicid`` is cast to int first and the key is deduplicated on that; for a
+    repeated ``cicid`` the row filed last wins (a NULL file date is oldest),
+    so a re-sent record replaces the earlier version, and every value comes
+    from that one row.  ``columns`` limits the output (``cicid`` is always
+    kept) so a query moves only what it needs through the dedup shuffle.
+    """
+    raw_cols = raw_columns_for(columns)
+    keyed = keyed_arrivals(arrivals, raw_cols)
+    one = dedup_by_key(keyed, ["cicid"], latest_by=F.col("__filed"))
+    return typed_arrivals(one, labels, raw_cols)
 
 
 # Demographic measure columns with their silver types.

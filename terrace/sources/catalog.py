@@ -127,13 +127,15 @@ def publish_snapshot(
     name: str,
     refresh: bool = True,
     partition_by: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
 ) -> int | None:
     """Publish ``df`` as the snapshot ``name``: a versioned table behind a view.
 
     If the snapshot exists and ``refresh`` is false it is left as it is and
     None is returned.  Otherwise the rows go to a new version table, the view
     is switched to it in one catalog update, and older versions are dropped.
-    Returns the number of rows published.
+    ``columns`` fixes the column order readers see (partition columns are
+    stored last).  Returns the number of rows published.
     """
     spark = df.sparkSession
     if not refresh and table_exists(spark, name):
@@ -143,7 +145,8 @@ def publish_snapshot(
     written = write_table(df, version, "overwrite", partition_by)
     if table_exists(spark, name) and not _is_view(spark, name):
         drop_table(spark, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT * FROM {quote(version)}")
+    select = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT {select} FROM {quote(version)}")
     prefix = f"{table}__v"
     for t in spark.catalog.listTables(namespace or None):
         if t.name.startswith(prefix) and f"{namespace}.{t.name}" != version:
