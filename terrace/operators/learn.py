@@ -55,7 +55,7 @@ def train_and_predict(
         featuresCol="__features",
         numTrees=trees,
         maxDepth=depth,
-        maxBins=64,
+        maxBins=1024,
         seed=seed,
     )
     model = Pipeline(stages=[*indexers, target, assembler, forest]).fit(train)
