@@ -52,3 +52,22 @@ def demographics(cities: DataFrame, races: DataFrame, measures: DataFrame) -> Da
     return joined.select(
         *MEASURE_NAMES, F.col("__city").alias("city"), "state_code", "state_name", "race", "count"
     )
+
+
+def demographics_from_rows(typed: DataFrame) -> DataFrame:
+    """The gold demographics rows computed straight from typed input rows.
+
+    Equivalent to normalizing and joining back (:func:`demographics`): a row
+    with a full (state_code, city) key keeps its measures, takes the state
+    name of its key's first dimension row (the smallest, NULL last), and
+    meets every race row of a same-named city.  Needing no ids, it skips the
+    numbering pass; analyst queries use it.
+    """
+    keyed = typed.filter(F.col("state_code").isNotNull() & F.col("city").isNotNull())
+    names = keyed.groupBy("state_code", "city").agg(F.min("state_name").alias("__state_name"))
+    m = keyed.join(names, ["state_code", "city"]).select(
+        *MEASURE_NAMES, "city", "state_code", F.col("__state_name").alias("state_name")
+    )
+    r = typed.select(F.col("city").alias("__race_city"), "race", "count")
+    joined = m.join(r, F.col("city") == F.col("__race_city"))
+    return joined.select(*GOLD_DEMOGRAPHICS)

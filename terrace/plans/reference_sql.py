@@ -37,17 +37,55 @@ RAW_ARRIVAL_COLUMNS = (
     "visapost, occup, entdepa, entdepd, entdepu, matflag, biryear, dtaddto, gender, insnum, airline, admnum, "
     "fltno, visatype"
 )
-_TIEBREAK = ", ".join(f"{c.strip()} DESC NULLS LAST" for c in RAW_ARRIVAL_COLUMNS.split(","))
+# Silver column -> raw column, in silver order.
+SILVER_FROM_RAW = {
+    "year": "i94yr",
+    "month": "i94mon",
+    "citizenship_country": "i94cit",
+    "residency_country": "i94res",
+    "port_code": "i94port",
+    "arrival_date": "arrdate",
+    "arrival_mode": "i94mode",
+    "state": "i94addr",
+    "departure_date": "depdate",
+    "age_in_years": "i94bir",
+    "visa_purpose": "i94visa",
+    "date_added_to_files": "dtadfile",
+    "visapost": "visapost",
+    "occupation": "occup",
+    "arrival_flag": "entdepa",
+    "departure_flag": "entdepd",
+    "update_flag": "entdepu",
+    "match_flag": "matflag",
+    "birth_year": "biryear",
+    "admitted_until": "dtaddto",
+    "gender": "gender",
+    "insnum": "insnum",
+    "airline": "airline",
+    "admnum": "admnum",
+    "flight_number": "fltno",
+    "visa_type": "visatype",
+}
+
 
-# Silver arrivals: the latest filed row per integer cicid, typed and decoded.
-SILVER_ARRIVALS_CTE = f"""
+def silver_arrivals_cte(columns=None) -> str:
+    """Silver arrivals: per integer cicid the latest filed row, typed and decoded.
+
+    Rows tied on the file date are told apart by the raw columns behind the
+    selected silver ``columns``, in that order, largest first (NULL
+    smallest); a query that selects fewer columns may keep another of the
+    tied rows, which the definition allows.
+    """
+    chosen = [c for c in (columns or SILVER_FROM_RAW) if c != "cicid"]
+    tiebreak = ", ".join(f"{SILVER_FROM_RAW[c]} DESC NULLS LAST" for c in chosen)
+    return f"""
 lk AS (SELECT format, trim(code) AS code, min(label) AS label FROM code_labels GROUP BY 1, 2),
 keyed AS (
   SELECT {_int('cicid')} AS cicid_i, {RAW_ARRIVAL_COLUMNS}, {_compact('dtadfile', '%Y%m%d')} AS filed
   FROM arrivals),
 one AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY cicid_i ORDER BY filed DESC NULLS LAST, {_TIEBREAK}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY cicid_i ORDER BY filed DESC NULLS LAST, {tiebreak}) AS rn
     FROM keyed) WHERE rn = 1),
 silver AS (
   SELECT o.cicid_i AS cicid, {_int('o.i94yr')} AS year, {_int('o.i94mon')} AS month,
@@ -69,18 +107,32 @@ silver AS (
   LEFT JOIN lk v ON v.format = 'visa' AND v.code = {_key('o.i94visa')}
   LEFT JOIN lk s ON s.format = 'state' AND s.code = o.i94addr)"""
 
-# Gold arrivals: silver plus the (smallest) port row of its exact code.
-GOLD_ARRIVALS_CTE = (
-    SILVER_ARRIVALS_CTE
-    + """,
+
+# The port lookup made unique: per code the row with the smallest city, then state (NULL first).
+PORTS_CTE = """
 ports AS (
-  SELECT i94_port_code, arg_min(city, (city, nullif(state, ''))) AS city,
-         arg_min(nullif(state, ''), (city, nullif(state, ''))) AS state
-  FROM port_codes GROUP BY 1),
+  SELECT i94_port_code, city, state FROM (
+    SELECT i94_port_code, city, nullif(state, '') AS state,
+      row_number() OVER (PARTITION BY i94_port_code ORDER BY city NULLS FIRST, nullif(state, '') NULLS FIRST) AS rn
+    FROM port_codes) WHERE rn = 1)"""
+
+
+def gold_arrivals_cte(columns=None) -> str:
+    """Gold arrivals: silver (built for ``port_code`` and ``columns``) plus its port's city and state."""
+    chosen = None if columns is None else list(dict.fromkeys(["port_code", *columns]))
+    return (
+        silver_arrivals_cte(chosen)
+        + ","
+        + PORTS_CTE
+        + """,
 gold AS (
   SELECT silver.*, p.city AS port_city, p.state AS port_state_or_country
   FROM silver LEFT JOIN ports p ON p.i94_port_code = silver.port_code)"""
-)
+    )
+
+
+SILVER_ARRIVALS_CTE = silver_arrivals_cte()
+GOLD_ARRIVALS_CTE = gold_arrivals_cte()
 
 # Silver temperatures: typed readings with both values present.
 SILVER_TEMPERATURES_CTE = """
@@ -94,40 +146,42 @@ temps AS (
     FROM land_temperatures)
   WHERE average_temperature IS NOT NULL AND average_temperature_uncertainty IS NOT NULL)"""
 
-TOP_PORT_CITIES_SQL = f"""WITH {GOLD_ARRIVALS_CTE}
+_HOME = ["month", "residency_country", "arrival_date"]
+
+TOP_PORT_CITIES_SQL = f"""WITH {gold_arrivals_cte([])}
 SELECT port_city, count(port_city) AS city_count FROM gold GROUP BY port_city
 ORDER BY city_count DESC, port_city ASC NULLS LAST LIMIT 10"""
 
-HOME_COUNTRY_TEMPERATURE_SQL = f"""WITH {GOLD_ARRIVALS_CTE}, {SILVER_TEMPERATURES_CTE}
+HOME_COUNTRY_TEMPERATURE_SQL = f"""WITH {gold_arrivals_cte(_HOME)}, {SILVER_TEMPERATURES_CTE}
 SELECT g.port_city, g.arrival_date, t.record_date, t.average_temperature, t.country
 FROM temps t JOIN gold g ON g.month = month(t.record_date) AND upper(t.country) = upper(g.residency_country)
 ORDER BY t.country ASC NULLS LAST, t.record_date DESC NULLS FIRST, t.average_temperature ASC NULLS LAST,
          g.port_city ASC NULLS LAST, g.arrival_date ASC NULLS LAST
 LIMIT 100"""
 
-EXPRESSION_JOIN_SQL = f"""WITH {GOLD_ARRIVALS_CTE}, {SILVER_TEMPERATURES_CTE}
+EXPRESSION_JOIN_SQL = f"""WITH {gold_arrivals_cte(_HOME)}, {SILVER_TEMPERATURES_CTE}
 SELECT g.cicid, g.port_city, g.arrival_date, t.record_date, t.average_temperature, t.country
 FROM temps t JOIN gold g ON g.month = month(t.record_date) AND upper(t.country) = upper(g.residency_country)"""
 
 SILVER_IMMIGRATION_SQL = f"WITH {SILVER_ARRIVALS_CTE} SELECT * FROM silver"
 GOLD_IMMIGRATION_SQL = f"WITH {GOLD_ARRIVALS_CTE} SELECT * FROM gold"
 
-MONTHLY_ARRIVALS_BY_PORT_SQL = f"""WITH {GOLD_ARRIVALS_CTE}
+MONTHLY_ARRIVALS_BY_PORT_SQL = f"""WITH {gold_arrivals_cte(["year", "month"])}
 SELECT port_code, year, month, min(port_city) AS port_city, count(*) AS arrivals
 FROM gold GROUP BY port_code, year, month"""
 
-ARRIVALS_BY_VISA_AND_MODE_SQL = f"""WITH {SILVER_ARRIVALS_CTE}
+ARRIVALS_BY_VISA_AND_MODE_SQL = f"""WITH {silver_arrivals_cte(["visa_purpose", "arrival_mode"])}
 SELECT visa_purpose, arrival_mode, count(*) AS arrivals,
        count(*) / sum(count(*)) OVER () AS share
 FROM silver GROUP BY visa_purpose, arrival_mode"""
 
-STAY_LENGTH_BY_VISA_SQL = f"""WITH {SILVER_ARRIVALS_CTE},
+STAY_LENGTH_BY_VISA_SQL = f"""WITH {silver_arrivals_cte(["visa_purpose", "arrival_date", "departure_date"])},
 stays AS (SELECT visa_purpose, departure_date - arrival_date AS stay FROM silver)
 SELECT visa_purpose, count(*) AS trips, avg(stay) AS mean_stay,
        quantile_cont(stay, 0.5) AS median_stay, CAST(max(stay) AS INTEGER) AS max_stay
 FROM stays WHERE stay IS NOT NULL AND stay >= 0 GROUP BY visa_purpose"""
 
-OVERSTAY_CANDIDATES_SQL = f"""WITH {SILVER_ARRIVALS_CTE}
+OVERSTAY_CANDIDATES_SQL = f"""WITH {silver_arrivals_cte(["port_code", "residency_country", "visa_type", "admitted_until", "departure_date"])}
 SELECT cicid, port_code, residency_country, visa_type, admitted_until, departure_date,
        CAST(coalesce(departure_date, DATE '2017-06-30') - admitted_until AS INTEGER) AS days_over
 FROM silver
@@ -135,24 +189,24 @@ WHERE admitted_until IS NOT NULL AND (
   (departure_date IS NOT NULL AND departure_date > admitted_until)
   OR (departure_date IS NULL AND DATE '2017-06-30' > admitted_until))"""
 
-RESIDENCY_COUNTRY_RANKING_SQL = f"""WITH {SILVER_ARRIVALS_CTE},
+RESIDENCY_COUNTRY_RANKING_SQL = f"""WITH {silver_arrivals_cte(["month", "residency_country"])},
 c AS (SELECT month, residency_country, count(*) AS arrivals FROM silver
       WHERE month IS NOT NULL AND residency_country IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY arrivals DESC, residency_country)
              AS INTEGER) AS rank, residency_country, arrivals FROM c)
 SELECT * FROM r WHERE rank <= 5"""
 
-AGE_BAND_PROFILE_SQL = f"""WITH {SILVER_ARRIVALS_CTE}
+AGE_BAND_PROFILE_SQL = f"""WITH {silver_arrivals_cte(["age_in_years", "gender"])}
 SELECT CASE WHEN age_in_years BETWEEN 0 AND 119 THEN CAST(floor(age_in_years / 10) * 10 AS INTEGER) END
          AS age_band, gender, count(*) AS arrivals
 FROM silver GROUP BY 1, 2"""
 
-AIRLINE_SHARE_BY_PORT_SQL = f"""WITH {SILVER_ARRIVALS_CTE}
+AIRLINE_SHARE_BY_PORT_SQL = f"""WITH {silver_arrivals_cte(["port_code", "airline"])}
 SELECT port_code, airline, count(*) AS arrivals,
        count(*) / sum(count(*)) OVER (PARTITION BY port_code) AS share
 FROM silver WHERE port_code IS NOT NULL AND airline IS NOT NULL GROUP BY 1, 2"""
 
-DAILY_ARRIVALS_ROLLING_WEEK_SQL = f"""WITH {SILVER_ARRIVALS_CTE},
+DAILY_ARRIVALS_ROLLING_WEEK_SQL = f"""WITH {silver_arrivals_cte(["port_code", "arrival_date"])},
 d AS (SELECT port_code, arrival_date, count(*) AS arrivals FROM silver
       WHERE port_code IS NOT NULL AND arrival_date IS NOT NULL GROUP BY 1, 2)
 SELECT a.port_code, a.arrival_date, a.arrivals, CAST(sum(b.arrivals) AS BIGINT) AS week_arrivals
@@ -160,20 +214,20 @@ FROM d a JOIN d b ON a.port_code = b.port_code
  AND b.arrival_date BETWEEN a.arrival_date - 6 AND a.arrival_date
 GROUP BY 1, 2, 3"""
 
-PORT_STATE_ROLLUP_SQL = f"""WITH {GOLD_ARRIVALS_CTE}
+PORT_STATE_ROLLUP_SQL = f"""WITH {gold_arrivals_cte([])}
 SELECT 0 AS level, port_state_or_country, port_city, count(*) AS arrivals FROM gold GROUP BY 2, 3
 UNION ALL
 SELECT 1, port_state_or_country, NULL, count(*) FROM gold GROUP BY 2
 UNION ALL
 SELECT 2, NULL, NULL, count(*) FROM gold"""
 
-LATE_FILED_ARRIVALS_SQL = f"""WITH {SILVER_ARRIVALS_CTE}
+LATE_FILED_ARRIVALS_SQL = f"""WITH {silver_arrivals_cte(["month", "arrival_date", "date_added_to_files"])}
 SELECT month, count(*) AS total,
   count(*) FILTER (WHERE date_added_to_files - arrival_date > 30) AS late,
   count(*) FILTER (WHERE date_added_to_files - arrival_date > 30) / count(*) AS late_share
 FROM silver WHERE month IS NOT NULL GROUP BY month"""
 
-DAILY_ARRIVAL_ANOMALIES_SQL = f"""WITH {SILVER_ARRIVALS_CTE},
+DAILY_ARRIVAL_ANOMALIES_SQL = f"""WITH {silver_arrivals_cte(["port_code", "arrival_date"])},
 d AS (SELECT port_code, arrival_date, count(*) AS arrivals FROM silver
       WHERE port_code IS NOT NULL AND arrival_date IS NOT NULL GROUP BY 1, 2),
 s AS (SELECT port_code, count(*) AS days, avg(arrivals) AS mean, stddev_pop(arrivals) AS sd FROM d GROUP BY 1)
@@ -202,7 +256,7 @@ SELECT t.country, t.record_date, t.average_temperature, t.average_temperature -
 FROM temps t LEFT JOIN b ON b.country = t.country AND b.m = month(t.record_date)
 WHERE t.record_date IS NOT NULL"""
 
-ARRIVALS_HOME_CLIMATE_SQL = f"""WITH {SILVER_ARRIVALS_CTE}, {SILVER_TEMPERATURES_CTE},
+ARRIVALS_HOME_CLIMATE_SQL = f"""WITH {silver_arrivals_cte(["residency_country", "month"])}, {SILVER_TEMPERATURES_CTE},
 c AS (SELECT upper(country) AS c, month(record_date) AS m, count(*) AS n, sum(average_temperature) AS s
       FROM temps WHERE record_date IS NOT NULL GROUP BY 1, 2)
 SELECT a.cicid, a.residency_country, a.month, coalesce(c.n, 0) AS home_readings, c.s / c.n AS home_mean_temperature
@@ -351,11 +405,8 @@ UNION ALL SELECT 'city_demographics', count(*) FROM city_demographics
 UNION ALL SELECT 'airport_codes', count(*) FROM airport_codes
 UNION ALL SELECT 'land_temperatures', count(*) FROM land_temperatures"""
 
-ENRICH_LOOKUP_SQL = """
-WITH ports AS (
-  SELECT i94_port_code, arg_min(city, (city, nullif(state, ''))) AS city,
-         arg_min(nullif(state, ''), (city, nullif(state, ''))) AS state
-  FROM port_codes GROUP BY 1)
+ENRICH_LOOKUP_SQL = f"""
+WITH {PORTS_CTE}
 SELECT a.cicid, a.i94port, p.city AS port_city, p.state AS port_state_or_country
 FROM arrivals a LEFT JOIN ports p ON p.i94_port_code = a.i94port"""
 

@@ -70,7 +70,7 @@ def top_port_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_population_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Population profile of the five most populous demographic cities."""
-    demo = gold_demographics(spark, folder)
+    demo = gold.demographics_from_rows(silver.typed_demographics(_raw(spark, folder, "city_demographics")))
     return analyst.city_population_profile(demo, analyst.most_populous_cities(demo, 5))
 
 

@@ -16,11 +16,20 @@ RUN_NAMES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, tables, name):
+def _compare(spark, folder, name):
     run = getattr(runs, RUN_NAMES.get(name, name))
-    got = run(spark, tables)
+    got = run(spark, folder)
     rows = [tuple(r) for r in got.collect()]
-    expected = duck(tables).execute(ORACLE_SQL[name]).fetchall()
+    expected = duck(folder).execute(ORACLE_SQL[name]).fetchall()
     problem = diff(rows, expected)
     assert not problem, f"{name}: {problem}"
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_matches_reference_sql(spark, tables, name):
+    _compare(spark, tables, name)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_matches_reference_sql_on_odd_rows(spark, tables_odd, name):
+    _compare(spark, tables_odd, name)
