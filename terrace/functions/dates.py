@@ -37,6 +37,27 @@ def sas_date(c: ColumnLike) -> Column:
     return F.when(in_range, F.date_add(F.lit(SAS_EPOCH), days))
 
 
+def _layout_positions(layout: str) -> tuple[int, int, int]:
+    """1-based start of the year, month and day fields in an eight-character layout."""
+    if len(layout) != 8 or min(layout.find("yyyy"), layout.find("MM"), layout.find("dd")) < 0:
+        raise ValueError(f"unsupported compact date layout {layout!r}; use yyyy, MM and dd in 8 characters")
+    return layout.find("yyyy") + 1, layout.find("MM") + 1, layout.find("dd") + 1
+
+
+def _digits_to_date(text: Column, layout: str) -> Column:
+    """Date from eight known digits laid out as ``layout``, NULL if not a calendar date.
+
+    Plain arithmetic (no formatter), so invalid text costs no parse failure.
+    """
+    y_at, m_at, d_at = _layout_positions(layout)
+    year = F.substring(text, y_at, 4).cast("int")
+    month = F.substring(text, m_at, 2).cast("int")
+    day = F.substring(text, d_at, 2).cast("int")
+    month_ok = (year >= 1) & month.between(1, 12)
+    last = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when(day.between(F.lit(1), last), F.make_date(year, month, day)))
+
+
 def compact_date(c: ColumnLike, layouts: Sequence[str] = ("yyyyMMdd",)) -> Column:
     """Date from exactly eight digits, trying each layout in turn.
 
@@ -44,7 +65,7 @@ def compact_date(c: ColumnLike, layouts: Sequence[str] = ("yyyyMMdd",)) -> Colum
     layout (``'02302016'``, ``'4012016'``, ``'D/S'``), gives NULL.
     """
     text = _col(c).cast("string")
-    parsed = F.coalesce(*[F.try_to_date(text, fmt) for fmt in layouts])
+    parsed = F.coalesce(*[_digits_to_date(text, fmt) for fmt in layouts])
     return F.when(text.rlike("^[0-9]{8}$"), parsed)
 
 

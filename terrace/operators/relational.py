@@ -140,32 +140,62 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def _pick_one(df: DataFrame, keys: list[str], latest_by: Column | None) -> DataFrame:
+    """One row per key by aggregating the whole row as a struct (min, or max by ``latest_by``)."""
+    rest = [c for c in df.columns if c not in keys]
+    fields = [F.col(c) for c in rest]
+    if latest_by is None:
+        row = F.min(F.struct(*fields))
+    else:
+        row = F.max(F.struct(latest_by.alias("__latest"), *fields))
+    picked = df.groupBy(*keys).agg(row.alias("__row"))
+    return picked.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
+
+
 def dedup_by_key(
     df: DataFrame,
     keys: Sequence[str] | None = None,
     latest_by: Column | None = None,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Keep one row per key value, all of its values from one input row.
 
     Without keys, one row per distinct full row.  With keys, the surviving
     row is the smallest (by all other columns) or, given ``latest_by``, the
     one with the largest ``latest_by`` value (NULL counts as oldest), ties
-    broken by the largest row.  NULL keys form one group.  It runs as an
-    aggregation with a map-side partial step, so hot keys do not skew it.
+    broken by the largest row.  NULL keys form one group.
+
+    Repeated keys are usually rare, so the wide rows are not shuffled: the
+    key column alone is counted (a hash aggregation), the repeated keys are
+    broadcast once their number is proven small, rows with a unique key pass
+    through untouched, and only rows of repeated keys are aggregated (with a
+    map-side partial step, so even a key holding a third of the rows is
+    combined before the shuffle).  Past the bound every row is aggregated.
+    The repeated keys are checkpointed once, so the size check and the join
+    read the same small set instead of counting the keys twice.
     """
     if not keys:
         return df.distinct()
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    if not rest:
+    if not [c for c in df.columns if c not in keys]:
         return df.select(*keys).distinct()
-    fields = [F.col(c) for c in rest]
-    if latest_by is None:
-        row = F.min(F.struct(*fields))
-    else:
-        row = F.max(F.struct(latest_by.alias("__latest"), *fields))
-    picked = df.groupBy(*keys).agg(row.alias("__row"))
-    return picked.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
+    repeated = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") > 1)
+        .select(*[F.col(k).alias(f"__rep_{k}") for k in keys])
+        .checkpoint(eager=True)
+    )
+    small = small_or_none(repeated, max_broadcast_rows)
+    if small is None:
+        return _pick_one(df, keys, latest_by)
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(F.col(f"__rep_{k}"))
+        cond = c if cond is None else cond & c
+    singles = df.join(small, cond, "left_anti")
+    repeats = df.join(small, cond, "left_semi")
+    return singles.unionByName(_pick_one(repeats, keys, latest_by))
 
 
 def surrogate_key(

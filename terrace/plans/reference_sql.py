@@ -20,7 +20,7 @@ def _text_int(expr: str) -> str:
 
 def _sas(expr: str) -> str:
     days = _int(expr)
-    return f"(CASE WHEN {days} BETWEEN -715874 AND 2932896 THEN DATE '1960-01-01' + {days} END)"
+    return f"(CASE WHEN {days} BETWEEN -715509 AND 2936549 THEN DATE '1960-01-01' + {days} END)"
 
 
 def _compact(expr: str, *layouts: str) -> str:
