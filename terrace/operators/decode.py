@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.numbers import code_to_key
-from terrace.operators.relational import BROADCAST_MAX_ROWS, dedup_by_key, small_or_none
+from terrace.operators.relational import BROADCAST_MAX_ROWS, small_or_none, unique_lookup
 
 
 def label_lookup(labels: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def label_lookup(labels: DataFrame) -> DataFrame:
     smallest label wins, so a join against it never adds rows.
     """
     trimmed = labels.select("format", F.trim(F.col("code")).alias("code"), "label")
-    return dedup_by_key(trimmed, ["format", "code"])
+    return unique_lookup(trimmed, ["format", "code"])
 
 
 def decode_labels(

@@ -40,9 +40,14 @@ def small_or_none(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFram
 
 
 def unique_lookup(lookup: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key value; when a key repeats, all values come from one row (the smallest)."""
+    """One row per key value; when a key repeats, all values come from one row (the smallest).
+
+    Lookups are small, so this is a single aggregation of the row as a struct.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return dedup_by_key(lookup, keys)
+    if not [c for c in lookup.columns if c not in keys]:
+        return lookup.select(*keys).distinct()
+    return _pick_one(lookup, keys, None)
 
 
 def enrich_lookup(
@@ -84,7 +89,7 @@ def resolve_foreign_key(
     A NULL key part never matches.  The dimension is made unique on ``keys``
     so the child keeps its row count.
     """
-    dim = dedup_by_key(dimension.select(*keys, id_col), list(keys)).select(
+    dim = unique_lookup(dimension.select(*keys, id_col), list(keys)).select(
         *[F.col(k).alias(f"__dim_{k}") for k in keys], F.col(id_col).alias("__dim_id")
     )
     small = small_or_none(dim, max_broadcast_rows)
