@@ -39,6 +39,20 @@ def small_or_none(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFram
     return F.broadcast(df) if fits(df, max_rows) else None
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    A small input (one file with one row group) scans as a single task; a
+    round-robin repartition of such an input is cheap and lets the per-row
+    work after it run on every core.  Inputs already split at least that
+    finely are returned unchanged, so large scans are never shuffled here.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def unique_lookup(lookup: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key value; when a key repeats, all values come from one row (the smallest).
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from terrace.functions.dates import compact_date
 from terrace.functions.numbers import code_to_key
 from terrace.operators.decode import label_lookup
-from terrace.operators.relational import small_or_none
 
 
 def _rows():
@@ -162,8 +161,9 @@ def unknown_code_report(arrivals: DataFrame, labels: DataFrame, ports: DataFrame
     """Codes in raw arrivals that no lookup knows, with their row counts.
 
     The six code columns are unpivoted into (column_name, code) and counted
-    in one pass over arrivals; the few distinct codes are then anti-joined
-    against the lookups (broadcast when proven small).  NULLs are skipped.
+    in one pass over arrivals with map-side combining; only the few
+    distinct codes are then anti-joined against the lookups.  NULLs are
+    skipped.
     """
     entries = []
     for column, _fmt, numeric in CODE_COLUMNS:
@@ -181,9 +181,8 @@ def unknown_code_report(arrivals: DataFrame, labels: DataFrame, ports: DataFrame
     known_codes = known[0]
     for k in known[1:]:
         known_codes = known_codes.unionByName(k)
-    known_codes = known_codes.distinct()
-    small = small_or_none(known_codes)
-    return counts.join(small if small is not None else known_codes, ["column_name", "code"], "left_anti")
+    # Both sides are a few distinct codes, so no fact rows cross the network here.
+    return counts.join(known_codes.distinct(), ["column_name", "code"], "left_anti")
 
 
 # Validity rules of raw arrivals: (name, broken-when, offending value as text).
@@ -216,17 +215,30 @@ def clean_rows(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.size("__broken") == 0).drop("__broken")
 
 
-def daily_arrival_anomalies(silver_arrivals: DataFrame, threshold: float = 3.0, min_days: int = 30) -> DataFrame:
+def daily_arrival_anomalies(silver_arrivals: DataFrame, threshold: int = 3, min_days: int = 30) -> DataFrame:
     """Days whose admissions are ``threshold`` or more standard deviations off the port's mean.
 
     Per-port statistics come from a grouped aggregation over the daily
-    counts and are joined back, so no window spans a whole port.
+    counts and are joined back, so no window spans a whole port; both join
+    sides are aggregates (ports x days and ports).  The threshold test is
+    exact: with n days, S the sum and Q the sum of squares of the counts,
+    |c - mean| >= t * sd  <=>  (n*c - S)^2 >= t^2 * (n*Q - S^2), evaluated
+    on integers, so a day exactly at the threshold is never lost to rounding.
     """
+    exact = "decimal(38,0)"
     daily = daily_counts(silver_arrivals)
     stats = daily.groupBy("port_code").agg(
-        F.count(F.lit(1)).alias("__days"), F.avg("arrivals").alias("__mean"), F.stddev_pop("arrivals").alias("__sd")
-    ).filter((F.col("__days") >= min_days) & (F.col("__sd") > 0))
-    small = small_or_none(stats)
-    joined = daily.join(small if small is not None else stats, "port_code")
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("arrivals").alias("__s"),
+        F.sum(F.col("arrivals").cast(exact) * F.col("arrivals").cast(exact)).alias("__q"),
+        F.avg("arrivals").alias("__mean"),
+        F.stddev_pop("arrivals").alias("__sd"),
+    )
+    n, total, squares = (F.col("__n").cast(exact), F.col("__s").cast(exact), F.col("__q").cast(exact))
+    spread_n2 = n * squares - total * total
+    stats = stats.filter((F.col("__n") >= min_days) & (spread_n2 > 0))
+    joined = daily.join(stats, "port_code")
+    gap = n * F.col("arrivals").cast(exact) - total
+    far = gap * gap >= F.lit(threshold * threshold).cast(exact) * spread_n2
     z = (F.col("arrivals") - F.col("__mean")) / F.col("__sd")
-    return joined.select("port_code", "arrival_date", "arrivals", z.alias("z")).filter(F.abs(F.col("z")) >= threshold)
+    return joined.filter(far).select("port_code", "arrival_date", "arrivals", z.alias("z"))

@@ -48,8 +48,9 @@ def temperature_anomalies(temperatures: DataFrame) -> DataFrame:
         .groupBy("country", "__m")
         .agg(F.avg("average_temperature").alias("__baseline"))
     )
-    small = small_or_none(base)
-    joined = t.join(small if small is not None else base, ["country", "__m"], "left")
+    # Readings are reference data and the baseline one row per (country,
+    # month); the adaptive planner broadcasts the baseline from its size.
+    joined = t.join(base, ["country", "__m"], "left")
     return joined.select(
         "country",
         "record_date",

@@ -230,10 +230,13 @@ FROM silver WHERE month IS NOT NULL GROUP BY month"""
 DAILY_ARRIVAL_ANOMALIES_SQL = f"""WITH {silver_arrivals_cte(["port_code", "arrival_date"])},
 d AS (SELECT port_code, arrival_date, count(*) AS arrivals FROM silver
       WHERE port_code IS NOT NULL AND arrival_date IS NOT NULL GROUP BY 1, 2),
-s AS (SELECT port_code, count(*) AS days, avg(arrivals) AS mean, stddev_pop(arrivals) AS sd FROM d GROUP BY 1)
+s AS (SELECT port_code, CAST(count(*) AS HUGEINT) AS n, CAST(sum(arrivals) AS HUGEINT) AS s,
+             CAST(sum(arrivals * arrivals) AS HUGEINT) AS q, avg(arrivals) AS mean, stddev_pop(arrivals) AS sd
+      FROM d GROUP BY 1)
 SELECT d.port_code, d.arrival_date, d.arrivals, (d.arrivals - s.mean) / s.sd AS z
 FROM d JOIN s USING (port_code)
-WHERE s.days >= 30 AND s.sd > 0 AND abs((d.arrivals - s.mean) / s.sd) >= 3"""
+WHERE s.n >= 30 AND s.n * s.q - s.s * s.s > 0
+  AND (s.n * d.arrivals - s.s) * (s.n * d.arrivals - s.s) >= 9 * (s.n * s.q - s.s * s.s)"""
 
 COUNTRY_MONTHLY_CLIMATOLOGY_SQL = f"""WITH {SILVER_TEMPERATURES_CTE}
 SELECT country, CAST(month(record_date) AS INTEGER) AS month, count(*) AS readings,

@@ -18,7 +18,7 @@ from terrace.functions.numbers import to_decimal, to_int
 from terrace.functions.text import split_to_numbers
 from terrace.operators.columns import cast_columns, drop_null_rows, rename_columns
 from terrace.operators.decode import decode_labels
-from terrace.operators.relational import dedup_by_key, resolve_foreign_key, surrogate_key
+from terrace.operators.relational import dedup_by_key, resolve_foreign_key, spread, surrogate_key
 
 # Silver arrival columns, in table order, with the raw column each comes from.
 IMMIGRATION_COLUMNS = (
@@ -110,7 +110,7 @@ def immigration(
     kept) so a query moves only what it needs through the dedup shuffle.
     """
     raw_cols = raw_columns_for(columns)
-    keyed = keyed_arrivals(arrivals, raw_cols)
+    keyed = spread(keyed_arrivals(arrivals, raw_cols))
     one = dedup_by_key(keyed, ["cicid"], latest_by=F.col("__filed"))
     return typed_arrivals(one, labels, raw_cols)
 
