@@ -25,6 +25,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 DEFAULT_SALT = 32
 
 
+
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
@@ -176,6 +177,7 @@ def dedup_by_key(
     keys: Sequence[str] | None = None,
     latest_by: Column | None = None,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    two_phase: bool = True,
 ) -> DataFrame:
     """Keep one row per key value, all of its values from one input row.
 
@@ -192,12 +194,18 @@ def dedup_by_key(
     combined before the shuffle).  Past the bound every row is aggregated.
     The repeated keys are checkpointed once, so the size check and the join
     read the same small set instead of counting the keys twice.
+
+    ``two_phase=False`` aggregates every row instead (one shuffle of the
+    whole input); measured on arrival records it is slower at every size
+    tried, because the wide rows are sorted and shuffled.
     """
     if not keys:
         return df.distinct()
     keys = list(keys)
     if not [c for c in df.columns if c not in keys]:
         return df.select(*keys).distinct()
+    if not two_phase:
+        return _pick_one(df, keys, latest_by)
     repeated = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__n"))

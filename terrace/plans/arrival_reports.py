@@ -242,3 +242,48 @@ def daily_arrival_anomalies(silver_arrivals: DataFrame, threshold: int = 3, min_
     far = gap * gap >= F.lit(threshold * threshold).cast(exact) * spread_n2
     z = (F.col("arrivals") - F.col("__mean")) / F.col("__sd")
     return joined.filter(far).select("port_code", "arrival_date", "arrivals", z.alias("z"))
+
+
+def arrivals_by_address_state(silver_arrivals: DataFrame) -> DataFrame:
+    """Admissions per state of address (decoded) and month, with the state's share of its month.
+
+    Shows where travellers head within the country over the year; rows with
+    no month are left out, a missing state is a group of its own.
+    """
+    counts = (
+        silver_arrivals.filter(F.col("month").isNotNull())
+        .groupBy("state", "month")
+        .agg(_rows().alias("arrivals"))
+    )
+    return _with_share(counts, ["month"]).select("state", "month", "arrivals", "share")
+
+
+def port_season_profile(silver_arrivals: DataFrame) -> DataFrame:
+    """Per port: admissions, months with any arrival, and the peak month with its share.
+
+    The peak is the month with most admissions (ties to the earlier month).
+    Months are counted per port first, so the ranking window sees at most
+    twelve rows per port however busy it is.
+    """
+    monthly = (
+        silver_arrivals.filter(F.col("port_code").isNotNull() & F.col("month").isNotNull())
+        .groupBy("port_code", "month")
+        .agg(_rows().alias("arrivals"))
+    )
+    per_port = Window.partitionBy("port_code")
+    ranked = monthly.select(
+        "port_code",
+        "month",
+        "arrivals",
+        F.sum("arrivals").over(per_port).alias("total"),
+        F.count(F.lit(1)).over(per_port).alias("months_active"),
+        F.row_number().over(per_port.orderBy(F.col("arrivals").desc(), F.col("month"))).alias("__rank"),
+    )
+    return ranked.filter(F.col("__rank") == 1).select(
+        "port_code",
+        F.col("total").alias("arrivals"),
+        "months_active",
+        F.col("month").alias("peak_month"),
+        F.col("arrivals").alias("peak_arrivals"),
+        (F.col("arrivals") / F.col("total")).alias("peak_share"),
+    )

@@ -516,7 +516,23 @@ populous AS (SELECT upper(city) AS name FROM gold_demo GROUP BY 1
 SELECT DISTINCT city, state_name, total_population, foreign_born FROM gold_demo
 WHERE upper(city) IN (SELECT name FROM populous)"""
 
+ARRIVALS_BY_ADDRESS_STATE_SQL = f"""WITH {silver_arrivals_cte(["state", "month"])}
+SELECT state, month, count(*) AS arrivals, count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+FROM silver WHERE month IS NOT NULL GROUP BY state, month"""
+
+PORT_SEASON_PROFILE_SQL = f"""WITH {silver_arrivals_cte(["port_code", "month"])},
+m AS (SELECT port_code, month, count(*) AS arrivals FROM silver
+      WHERE port_code IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT port_code, sum(arrivals) AS total, count(*) AS months_active FROM m GROUP BY 1),
+p AS (SELECT port_code, arg_min(month, (-arrivals, month)) AS peak_month, max(arrivals) AS peak_arrivals
+      FROM m GROUP BY 1)
+SELECT t.port_code, CAST(t.total AS BIGINT) AS arrivals, t.months_active, p.peak_month, p.peak_arrivals,
+       p.peak_arrivals / t.total AS peak_share
+FROM t JOIN p USING (port_code)"""
+
 ORACLE_SQL = {
+    "arrivals_by_address_state": ARRIVALS_BY_ADDRESS_STATE_SQL,
+    "port_season_profile": PORT_SEASON_PROFILE_SQL,
     "top_port_cities": TOP_PORT_CITIES_SQL,
     "home_country_temperature": HOME_COUNTRY_TEMPERATURE_SQL,
     "expression_join": EXPRESSION_JOIN_SQL,

@@ -755,3 +755,16 @@ def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
     name = layers.table("gold", "b_countries")
     sinks.materialize_view(temps.filter(F.col("Country").startswith("B")), name)
     return sinks.materialize_view(temps.filter(F.col("Country").startswith("C")), name)
+
+
+# ---- further arrival reports -----------------------------------------------------
+
+
+def arrivals_by_address_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions per destination state and month, with each state's monthly share."""
+    return reports.arrivals_by_address_state(silver_arrivals(spark, folder, ["state", "month"]))
+
+
+def port_season_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each port's admissions, active months and peak month."""
+    return reports.port_season_profile(silver_arrivals(spark, folder, ["port_code", "month"]))

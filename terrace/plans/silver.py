@@ -110,6 +110,8 @@ def immigration(
     kept) so a query moves only what it needs through the dedup shuffle.
     """
     raw_cols = raw_columns_for(columns)
+    # An input that arrives in fewer splits than cores is spread first, so
+    # the per-row work after the dedup runs on every core.
     keyed = spread(keyed_arrivals(arrivals, raw_cols))
     one = dedup_by_key(keyed, ["cicid"], latest_by=F.col("__filed"))
     return typed_arrivals(one, labels, raw_cols)

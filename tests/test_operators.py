@@ -213,3 +213,15 @@ def test_split_table(spark):
     df = spark.createDataFrame([("A", "CA", "r1"), ("A", "CA", "r2")], "city string, code string, race string")
     parts = ops.split_table(df, {"c": ["city", "code"], "r": ["city", "race"]}, distinct=["c"])
     assert parts["c"].count() == 1 and parts["r"].count() == 2
+
+
+def test_dedup_two_phase_plan_matches_single_aggregation(spark):
+    rows_in = [(k % 50, f"v{k}", k) for k in range(400)] + [(7, "hot", i) for i in range(300)] + [(None, "n", 1)] * 3
+    df = spark.createDataFrame(rows_in, "k int, s string, n int").repartition(20)
+    single = ops.dedup_by_key(df, ["k"], two_phase=False)
+    two_phase = ops.dedup_by_key(df, ["k"], two_phase=True)
+    assert rows(single) == rows(two_phase)
+    latest_single = ops.dedup_by_key(df, ["k"], latest_by=F.col("n"), two_phase=False)
+    latest_two = ops.dedup_by_key(df, ["k"], latest_by=F.col("n"), two_phase=True)
+    assert rows(latest_single) == rows(latest_two)
+    assert len(rows(single)) == 51
