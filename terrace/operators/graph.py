@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.session import materialize
+
 
 def connected_components(df: DataFrame, node: str, links: Sequence[str]) -> DataFrame:
     """``(node, component, component_size)`` where ``component`` is the smallest node id in it.
@@ -35,9 +37,9 @@ def connected_components(df: DataFrame, node: str, links: Sequence[str]) -> Data
             F.col(column).cast("string").alias("__value"),
         ).filter(F.col("__value").isNotNull())
         memberships = m if memberships is None else memberships.unionByName(m)
-    memberships = memberships.checkpoint(eager=True)
+    memberships = materialize(memberships)
 
-    labels = df.select(F.col(node).alias("__node"), F.col(node).alias("__label")).checkpoint(eager=True)
+    labels = materialize(df.select(F.col(node).alias("__node"), F.col(node).alias("__label")))
     while True:
         hub = (
             memberships.join(labels, "__node")
@@ -49,14 +51,12 @@ def connected_components(df: DataFrame, node: str, links: Sequence[str]) -> Data
             .groupBy("__node")
             .agg(F.min("__hub_label").alias("__offer"))
         )
-        updated = (
-            labels.join(offered, "__node", "left")
-            .select(
+        updated = materialize(
+            labels.join(offered, "__node", "left").select(
                 "__node",
                 F.col("__label").alias("__old"),
                 F.least(F.col("__label"), F.coalesce(F.col("__offer"), F.col("__label"))).alias("__label"),
             )
-            .checkpoint(eager=True)
         )
         changed = updated.filter(F.col("__label") != F.col("__old")).limit(1).count()
         labels = updated.select("__node", "__label")

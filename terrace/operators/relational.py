@@ -19,6 +19,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrace.session import materialize
+
 # Default bound for broadcasting a lookup: rows, not bytes, because lookups are narrow.
 BROADCAST_MAX_ROWS = 2_000_000
 # Number of copies a hot key is split into when a join side is too big to broadcast.
@@ -211,8 +213,8 @@ def dedup_by_key(
         .agg(F.count(F.lit(1)).alias("__n"))
         .filter(F.col("__n") > 1)
         .select(*[F.col(k).alias(f"__rep_{k}") for k in keys])
-        .checkpoint(eager=True)
     )
+    repeated = materialize(repeated)
     small = small_or_none(repeated, max_broadcast_rows)
     if small is None:
         return _pick_one(df, keys, latest_by)
@@ -256,11 +258,10 @@ def surrogate_key(
         base = df
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("__tie").asc()]
-    ranged = (
+    ranged = materialize(
         base.withColumn("__tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *order)
         .withColumn("__bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     # One row per bucket, so this window is bounded by the bucket count.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session running these jobs should have.
 RECOMMENDED_CONF = {
@@ -38,9 +38,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under ``spark.checkpoint.dir``."""
-    root = checkpoint_root(spark)
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under ``spark.checkpoint.dir``.
+
+    A context that already has a checkpoint folder keeps it; otherwise the
+    session's setting is applied, and a session without one is an error
+    rather than a silent machine-local default.
+    """
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` now (cutting its lineage) in the shared checkpoint folder.
+
+    Used where a plan must read the same rows twice (range buckets, repeated
+    keys, label rounds); a lost executor re-reads the files instead of
+    recomputing the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

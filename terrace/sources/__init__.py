@@ -15,7 +15,7 @@ from terrace.sources.codebook import (
     port_lookup_from_codebook,
     split_port_labels,
 )
-from terrace.sources.files import RAW_TABLES, count_rows_by_file, raw_table, scan_csv, scan_parquet_dir
+from terrace.sources.files import RAW_TABLES, count_rows_by_file, raw_table, read_file, scan_csv, scan_parquet_dir
 from terrace.sources.jdbc import scan_jdbc, with_row_id, write_jdbc
 from terrace.sources.sinks import materialize_view, seed_lookup, sink_append, sink_overwrite
 
@@ -31,6 +31,7 @@ __all__ = [
     "publish_snapshot",
     "quote",
     "raw_table",
+    "read_file",
     "scan_csv",
     "scan_jdbc",
     "scan_parquet_dir",

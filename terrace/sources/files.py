@@ -41,6 +41,26 @@ def scan_csv(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     )
 
 
+FILE_FORMATS = ("csv", "parquet", "json")
+
+
+def read_file(spark: SparkSession, path: str, file_format: str, delimiter: str = ",") -> DataFrame:
+    """Read a file or folder in a named format.
+
+    ``csv`` reads a header and all-string columns (see :func:`scan_csv`),
+    ``parquet`` keeps the stored schema, ``json`` reads one object per line.
+    An unknown format is a ``ValueError``.
+    """
+    fmt = file_format.lower()
+    if fmt == "csv":
+        return scan_csv(spark, path, delimiter)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "json":
+        return spark.read.json(path)
+    raise ValueError(f"unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
+
+
 def scan_parquet_dir(spark: SparkSession, directory: str) -> DataFrame:
     """Rows of the Parquet files directly inside ``directory``.
 

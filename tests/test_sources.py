@@ -15,6 +15,7 @@ from terrace.sources import (
     materialize_view,
     port_lookup_from_codebook,
     quote,
+    read_file,
     scan_csv,
     scan_jdbc,
     scan_parquet_dir,
@@ -189,3 +190,14 @@ def test_codebook_codes_cover_the_given_lookup(spark, tables):
     missing = given.exceptAll(derived).count()
     assert missing <= given.count() * 0.02
     assert derived.filter(F.col("format") == "visa").count() == 0
+
+
+def test_read_file_by_format(spark, tmp_path):
+    csv = tmp_path / "x.csv"
+    csv.write_text("a;b\n1;\n", encoding="utf-8")
+    assert [tuple(r) for r in read_file(spark, str(csv), "CSV", ";").collect()] == [("1", None)]
+    pq = str(tmp_path / "p")
+    spark.range(2).write.parquet(pq)
+    assert read_file(spark, pq, "parquet").count() == 2
+    with pytest.raises(ValueError):
+        read_file(spark, pq, "xml")
