@@ -14,6 +14,7 @@ transform is deterministic (dedup keeps a defined row, ids follow key order).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from terrace.operators.quality import CheckFailed, check_count_matches, null_cou
 from terrace.plans import gold, silver
 from terrace.sources.catalog import Layers, publish_snapshot, quote, write_checked, write_table
 
+log = logging.getLogger(__name__)
+
 REPORT = "table_name string, row_count bigint"
 LAYER_REPORT = "layer string, table_name string, row_count bigint"
 
@@ -65,6 +68,7 @@ def _write_counted(df: DataFrame, name: str) -> int:
     """Overwrite ``name`` with ``df`` and fail unless the table holds what was written."""
     written = write_table(df, name, "overwrite")
     check_count_matches(df.sparkSession.table(quote(name)), None, raise_error=True, expected_count=written)
+    log.info("wrote %s rows to %s", written, name)
     return written
 
 
@@ -105,7 +109,8 @@ def silver_immigration(spark: SparkSession, labels: DataFrame, layers: Layers) -
     arrivals = layers.read(spark, "bronze", "arrivals")
     frame = silver.immigration(arrivals, labels)
     name = layers.table("silver", "immigration")
-    write_checked(frame, name, [_key_check(["cicid"]), _count_check(name)])
+    written = write_checked(frame, name, [_key_check(["cicid"]), _count_check(name)])
+    log.info("wrote %s rows to %s", written, name)
     return spark.table(quote(name))
 
 
@@ -135,6 +140,7 @@ def silver_temperatures(spark: SparkSession, layers: Layers) -> tuple[DataFrame,
     name = layers.table("silver", "global_temperatures")
     written = write_checked(silver.temperatures(bronze), name, [_count_check(name)])
     dropped = bronze.count() - written
+    log.info("wrote %s rows to %s; dropped %s incomplete readings", written, name, dropped)
     return spark.table(quote(name)), dropped
 
 
