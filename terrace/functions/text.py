@@ -44,7 +44,7 @@ def split_place_label(c: ColumnLike, blank_state: str | None = "") -> tuple[Colu
 
 
 def split_to_numbers(
-    c: ColumnLike, separator: str = ",", count: int = 2, precision: int = 21, scale: int = 18
+    c: ColumnLike, separator: str = ",", count: int = 2, precision: int = 38, scale: int = 18
 ) -> list[Column]:
     """The first ``count`` items of a separated text as doubles.
 

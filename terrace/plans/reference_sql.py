@@ -277,9 +277,9 @@ SILVER_AIRPORTS_CTE = f"""
 airports AS (
   SELECT ident, type, name, {_text_int('elevation_ft')} AS elevation_ft, continent, iso_country, iso_region,
     municipality, gps_code, iata_code, local_code,
-    CAST(TRY_CAST(trim(split_part(coordinates, ',', 1)) AS DECIMAL(21,18)) AS DOUBLE) AS latitude,
+    CAST(TRY_CAST(trim(split_part(coordinates, ',', 1)) AS DECIMAL(38,18)) AS DOUBLE) AS latitude,
     CAST(TRY_CAST(trim(CASE WHEN len(string_split(coordinates, ',')) >= 2
-                            THEN split_part(coordinates, ',', 2) END) AS DECIMAL(21,18)) AS DOUBLE) AS longitude
+                            THEN split_part(coordinates, ',', 2) END) AS DECIMAL(38,18)) AS DOUBLE) AS longitude
   FROM airport_codes)"""
 
 SILVER_AIRPORTS_SQL = f"WITH {SILVER_AIRPORTS_CTE} SELECT * FROM airports"

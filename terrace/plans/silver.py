@@ -179,9 +179,9 @@ def airports(bronze: DataFrame, coordinate_names: Sequence[str] = ("latitude", "
 
     The first comma-separated item is latitude and the second longitude by
     default (``coordinate_names`` swaps them); each is read as
-    decimal(21,18), rounding half up, then as double.
+    decimal(38,18) (at most 18 decimals, rounding half up), then as double.
     """
-    lat, lon = split_to_numbers("coordinates", ",", 2, 21, 18)
+    lat, lon = split_to_numbers("coordinates", ",", 2, 38, 18)
     out = cast_columns(bronze, {"elevation_ft": "int"}).withColumns(
         {coordinate_names[0]: lat, coordinate_names[1]: lon}
     )

@@ -100,3 +100,10 @@ def test_functions_stay_in_codegen(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_split_to_numbers_keeps_wide_numbers_and_rounds_decimals(spark):
+    df = one_column(spark, ["1234.5, 0.1234567890123456789", "-90.0000000000000000005, 1e2"], "s string")
+    lat, lon = fn.split_to_numbers("s")
+    got = [tuple(r) for r in df.select(lat, lon).collect()]
+    assert got == [(1234.5, 0.123456789012345679), (-90.000000000000000001, 100.0)]
