@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.relational import dedup_by_key, small_or_none
 from terrace.plans import jobs, silver
-from terrace.sources.catalog import Layers, quote, table_exists, write_checked, write_table
+from terrace.sources.catalog import Layers, quote, restore_interrupted, table_exists, write_checked, write_table
 
 PROCESSED = "loaded_batches"
 BATCH_LOG = "batch_id string"
@@ -63,6 +63,7 @@ def load_new_batches(
     done = _processed(spark, layers)
     bronze_name = layers.table("bronze", "arrivals")
     silver_name = layers.table("silver", "immigration")
+    restore_interrupted(spark, silver_name)
     for batch_id, frame in batches:
         if batch_id in done:
             continue
@@ -91,6 +92,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, labels: DataFrame, layer
     """
     layers.create(spark)
     name = layers.table("silver", "immigration")
+    restore_interrupted(spark, name)
     incoming = silver.immigration(batch, labels)
     if not table_exists(spark, name):
         write_checked(incoming, name, [jobs._key_check(["cicid"])])

@@ -4,6 +4,7 @@ from terrace.sources.catalog import (
     Layers,
     publish_snapshot,
     quote,
+    restore_interrupted,
     table_exists,
     write_checked,
     write_table,
@@ -32,6 +33,7 @@ __all__ = [
     "quote",
     "raw_table",
     "read_file",
+    "restore_interrupted",
     "scan_csv",
     "scan_jdbc",
     "scan_parquet_dir",

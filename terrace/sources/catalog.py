@@ -93,6 +93,21 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP VIEW IF EXISTS {quote(name)}")
 
 
+def restore_interrupted(spark: SparkSession, name: str) -> None:
+    """Finish or undo a swap that a failed run left half done.
+
+    :func:`write_checked` moves the old table aside as ``<name>__previous``
+    before renaming the new one into place.  If a run died between the two
+    renames, the target is missing and the previous table is put back, so
+    the last complete table is what readers and the next run see.
+    """
+    previous = f"{name}__previous"
+    if not table_exists(spark, name) and table_exists(spark, previous):
+        spark.sql(f"ALTER TABLE {quote(previous)} RENAME TO {quote(name)}")
+    elif table_exists(spark, previous):
+        drop_table(spark, previous)
+
+
 def write_checked(
     df: DataFrame,
     name: str,
@@ -102,12 +117,16 @@ def write_checked(
     """Write to ``name`` only after ``checks`` pass on the written rows.
 
     The frame is written once to a staging table; each check gets the staged
-    table and the observed row count and raises to reject it.  On success the
-    staging table is renamed over the target (a catalog operation); on
-    failure it is dropped and the target is left as it was.
+    table and the observed row count and raises to reject it.  On success
+    the old table is renamed aside, the staging table renamed into place and
+    the old one dropped; every step is a catalog rename, and a run that dies
+    between them is repaired by :func:`restore_interrupted`.  On failure the
+    staging table is dropped and the target is left as it was.
     """
     spark = df.sparkSession
+    restore_interrupted(spark, name)
     staging = f"{name}__staging"
+    previous = f"{name}__previous"
     drop_table(spark, staging)
     written = write_table(df, staging, "overwrite", partition_by)
     staged = spark.table(quote(staging))
@@ -117,8 +136,13 @@ def write_checked(
     except Exception:
         drop_table(spark, staging)
         raise
-    drop_table(spark, name)
+    if table_exists(spark, name):
+        if _is_view(spark, name):
+            drop_table(spark, name)
+        else:
+            spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(previous)}")
     spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
+    drop_table(spark, previous)
     return written
 
 

@@ -132,3 +132,21 @@ def test_quarantine_partitions_the_input(spark, tables_odd):
         "bad_file_date",
     }
     assert out.filter(F.col("rule") == "null_port").filter(F.col("value").isNotNull()).count() == 0
+
+
+def test_interrupted_swap_is_restored(spark):
+    from terrace.sources.catalog import restore_interrupted, write_checked
+
+    layers = Layers.isolated("swap")
+    layers.create(spark)
+    name = layers.table("silver", "t")
+    write_checked(spark.createDataFrame([(1,)], "n int"), name)
+    # Simulate a run that died after moving the old table aside.
+    spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(name + '__previous')}")
+    assert not spark.catalog.tableExists(name)
+    restore_interrupted(spark, name)
+    assert [r[0] for r in spark.table(quote(name)).collect()] == [1]
+    write_checked(spark.createDataFrame([(2,)], "n int"), name)
+    assert [r[0] for r in spark.table(quote(name)).collect()] == [2]
+    assert not spark.catalog.tableExists(name + "__previous")
+    assert not spark.catalog.tableExists(name + "__staging")
