@@ -33,25 +33,28 @@ def decode_labels(
 
     Columns named in ``numeric`` hold numeric codes and are first turned into
     integer text (101.0 -> '101'); the others match as stored.  NULL stays
-    NULL and the row count never changes.  Each lookup side is a broadcast
-    hash join when its size is proven small, so the fact table is not shuffled.
-    ``renames`` optionally gives the decoded columns new names in place.
+    NULL and the row count never changes.  The lookup is made unique,
+    size-checked and broadcast once: every decoded column joins the same
+    broadcast (matching format and code), so Spark reuses one exchange and
+    the fact table is never shuffled.  ``renames`` optionally gives the
+    decoded columns new names in place.
     """
     numeric = set(numeric)
     renames = dict(renames or {})
     lookup = label_lookup(labels)
     small = small_or_none(lookup, max_broadcast_rows)
-    side_source = small if small is not None else lookup
+    side = (small if small is not None else lookup).select(
+        F.col("format").alias("__format"), F.col("code").alias("__code"), F.col("label").alias("__label")
+    )
     out = df
-    for i, (column, fmt) in enumerate(columns.items()):
-        code, label = f"__code{i}", f"__label{i}"
+    for column, fmt in columns.items():
         key = code_to_key(column) if column in numeric else F.col(column).cast("string")
-        side = side_source.filter(F.col("format") == fmt).select(
-            F.col("code").alias(code), F.col("label").alias(label)
+        out = out.withColumn(column, key)
+        match = (F.col("__code") == F.col(column)) & (F.col("__format") == F.lit(fmt))
+        out = out.join(side, match, "left")
+        out = out.withColumn(column, F.coalesce(F.col("__label"), F.col(column))).drop(
+            "__format", "__code", "__label"
         )
-        side = F.broadcast(side) if small is not None else side
-        out = out.withColumn(column, key).join(side, F.col(column) == F.col(code), "left")
-        out = out.withColumn(column, F.coalesce(F.col(label), F.col(column))).drop(code, label)
     if renames:
         out = out.withColumnsRenamed(renames)
     return out
