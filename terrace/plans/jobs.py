@@ -15,7 +15,8 @@ transform is deterministic (dedup keeps a defined row, ids follow key order).
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,24 @@ def _write_counted(df: DataFrame, name: str) -> int:
     return written
 
 
+def run_together(steps: Sequence[Callable[[], object]]) -> list:
+    """Run independent jobs at the same time and wait for all of them.
+
+    Spark schedules jobs from several threads side by side, so small tables
+    do not leave the cluster idle while they run one after another.  If any
+    step fails, the first error is raised once every step has finished.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+    return [f.result() for f in futures]
+
+
 # ---- bronze --------------------------------------------------------------------
 
 
@@ -84,12 +103,14 @@ def bronze_ingest(spark: SparkSession, sources: Mapping[str, DataFrame], layers:
     differs from what was written fails the job.
     """
     layers.create(spark)
-    rows = []
-    for table, source in BRONZE_SOURCES.items():
+
+    def land(table: str, source: str):
         frame = sources[source]
         if table == "global_temperatures":
             frame = silver.bronze_temperature_names(frame)
-        rows.append((table, _write_counted(frame, layers.table("bronze", table))))
+        return table, _write_counted(frame, layers.table("bronze", table))
+
+    rows = run_together([lambda t=t, s=s: land(t, s) for t, s in BRONZE_SOURCES.items()])
     return spark.createDataFrame(rows, REPORT)
 
 
@@ -197,20 +218,34 @@ def full_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], layers:
     """Drop the three layers, recreate them and rebuild all 16 tables.
 
     ``sources`` maps the raw table names to frames.  Bronze first, then
-    silver (each checked before it is visible), gold last.  Returns one
+    silver (each checked before it is visible), gold last; the independent
+    jobs of one layer run side by side, and a layer starts only when the one
+    before it finished without error.  Returns one
     ``(layer, table_name, row_count)`` row per table written.
     """
     layers.drop(spark)
     layers.create(spark)
-    bronze_ingest(spark, sources, layers)
-    port_dimension(spark, sources["port_codes"], layers)
-    silver_immigration(spark, sources["code_labels"], layers)
-    silver_demographics(spark, layers)
-    silver_airports(spark, layers)
-    silver_temperatures(spark, layers)
-    gold_immigration(spark, layers)
-    gold_demographics(spark, layers)
-    gold_snapshots(spark, layers, refresh=True)
+    run_together(
+        [
+            lambda: bronze_ingest(spark, sources, layers),
+            lambda: port_dimension(spark, sources["port_codes"], layers),
+        ]
+    )
+    run_together(
+        [
+            lambda: silver_immigration(spark, sources["code_labels"], layers),
+            lambda: silver_demographics(spark, layers),
+            lambda: silver_airports(spark, layers),
+            lambda: silver_temperatures(spark, layers),
+        ]
+    )
+    run_together(
+        [
+            lambda: gold_immigration(spark, layers),
+            lambda: gold_demographics(spark, layers),
+            lambda: gold_snapshots(spark, layers, refresh=True),
+        ]
+    )
     return layer_counts(spark, layers)
 
 
@@ -218,15 +253,20 @@ def layer_counts(spark: SparkSession, layers: Layers) -> DataFrame:
     """``(layer, table_name, row_count)`` for every table of the three layers."""
     names = [("bronze", t) for t in (*BRONZE_SOURCES, "i94_port_codes")]
     names += [("silver", t) for t in SILVER_TABLES] + [("gold", t) for t in GOLD_TABLES]
-    rows = [(layer, t, layers.read(spark, layer, t).count()) for layer, t in names]
+    counts = run_together([lambda layer=layer, t=t: layers.read(spark, layer, t).count() for layer, t in names])
+    rows = [(layer, t, n) for (layer, t), n in zip(names, counts)]
     return spark.createDataFrame(rows, LAYER_REPORT)
 
 
 def refresh_gold_after_load(spark: SparkSession, layers: Layers) -> DataFrame:
     """Replace every gold snapshot from current silver; readers never see a mix."""
-    gold_immigration(spark, layers, refresh=True)
-    gold_demographics(spark, layers, refresh=True)
-    gold_snapshots(spark, layers, refresh=True)
+    run_together(
+        [
+            lambda: gold_immigration(spark, layers, refresh=True),
+            lambda: gold_demographics(spark, layers, refresh=True),
+            lambda: gold_snapshots(spark, layers, refresh=True),
+        ]
+    )
     rows = [(t, layers.read(spark, "gold", t).count()) for t in GOLD_TABLES]
     return spark.createDataFrame(rows, REPORT)
 

@@ -150,3 +150,19 @@ def test_interrupted_swap_is_restored(spark):
     assert [r[0] for r in spark.table(quote(name)).collect()] == [2]
     assert not spark.catalog.tableExists(name + "__previous")
     assert not spark.catalog.tableExists(name + "__staging")
+
+
+def test_run_together_waits_for_all_and_raises_first_error():
+    finished = []
+
+    def ok(n):
+        finished.append(n)
+        return n
+
+    def boom():
+        raise ValueError("step failed")
+
+    assert jobs.run_together([lambda: ok(1), lambda: ok(2)]) == [1, 2]
+    with pytest.raises(ValueError):
+        jobs.run_together([lambda: ok(3), boom, lambda: ok(4)])
+    assert sorted(finished) == [1, 2, 3, 4]
