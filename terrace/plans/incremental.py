@@ -95,7 +95,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, labels: DataFrame, layer
     restore_interrupted(spark, name)
     incoming = silver.immigration(batch, labels)
     if not table_exists(spark, name):
-        write_checked(incoming, name, [jobs._key_check(["cicid"])])
+        write_checked(incoming, name, [jobs.key_check(["cicid"])])
         return spark.table(quote(name))
     current = spark.table(quote(name))
     keys = incoming.select("cicid")
@@ -109,5 +109,5 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, labels: DataFrame, layer
     result = untouched.unionByName(merged).select(*silver.SILVER_IMMIGRATION)
     # The merge is written to a staging table, so the table it reads is only
     # replaced once the new rows are complete.
-    write_checked(result, name, [jobs._key_check(["cicid"])])
+    write_checked(result, name, [jobs.key_check(["cicid"])])
     return spark.table(quote(name))

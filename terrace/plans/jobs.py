@@ -40,7 +40,7 @@ SILVER_TABLES = ("immigration", "cities", "racial_demographics", "demographics",
 GOLD_TABLES = ("immigration", "demographics", "cities", "airport_codes", "global_temperatures")
 
 
-def _count_check(name: str):
+def count_check(name: str):
     def check(staged: DataFrame, written: int) -> None:
         check_count_matches(staged, None, raise_error=True, expected_count=written)
 
@@ -48,7 +48,7 @@ def _count_check(name: str):
     return check
 
 
-def _key_check(keys: Sequence[str]):
+def key_check(keys: Sequence[str]):
     def check(staged: DataFrame, written: int) -> None:
         if primary_key_violations(staged, keys).limit(1).count():
             raise CheckFailed(f"key {list(keys)} is NULL or repeated")
@@ -56,7 +56,27 @@ def _key_check(keys: Sequence[str]):
     return check
 
 
-def _not_null_check(columns: Sequence[str]):
+def key_and_count_check(keys: Sequence[str], name: str):
+    """One aggregation that checks the row count and that ``keys`` are unique and filled."""
+
+    def check(staged: DataFrame, written: int) -> None:
+        any_null = F.lit(False)
+        for k in keys:
+            any_null = any_null | F.col(k).isNull()
+        row = staged.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(any_null).alias("null_keys"),
+            F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys"),
+        ).first()
+        if row["rows"] != written:
+            raise CheckFailed(f"{name}: wrote {written} rows, table holds {row['rows']}")
+        if row["null_keys"] or row["distinct_keys"] != row["rows"]:
+            raise CheckFailed(f"{name}: key {list(keys)} is NULL or repeated")
+
+    return check
+
+
+def not_null_check(columns: Sequence[str]):
     def check(staged: DataFrame, written: int) -> None:
         bad = null_counts(staged, columns).filter(~F.col("passed")).limit(1).count()
         if bad:
@@ -130,7 +150,7 @@ def silver_immigration(spark: SparkSession, labels: DataFrame, layers: Layers) -
     arrivals = layers.read(spark, "bronze", "arrivals")
     frame = silver.immigration(arrivals, labels)
     name = layers.table("silver", "immigration")
-    written = write_checked(frame, name, [_key_check(["cicid"]), _count_check(name)])
+    written = write_checked(frame, name, [key_and_count_check(["cicid"], name)])
     log.info("wrote %s rows to %s", written, name)
     return spark.table(quote(name))
 
@@ -140,9 +160,10 @@ def silver_demographics(spark: SparkSession, layers: Layers) -> DataFrame:
     parts = silver.demographics(layers.read(spark, "bronze", "demographics"))
     for table in ("cities", "racial_demographics", "demographics"):
         name = layers.table("silver", table)
-        checks = [_not_null_check(["city_id"]), _count_check(name)]
         if table == "cities":
-            checks.append(_key_check(["city_id"]))
+            checks = [key_and_count_check(["city_id"], name)]
+        else:
+            checks = [not_null_check(["city_id"]), count_check(name)]
         write_checked(parts[table], name, checks)
     return layers.read(spark, "silver", "cities")
 
@@ -151,7 +172,7 @@ def silver_airports(spark: SparkSession, layers: Layers) -> DataFrame:
     """Build silver airports; a NULL or repeated ident fails the job and writes nothing."""
     frame = silver.airports(layers.read(spark, "bronze", "airport_codes"))
     name = layers.table("silver", "airport_codes")
-    write_checked(frame, name, [_key_check(["ident"]), _count_check(name)])
+    write_checked(frame, name, [key_and_count_check(["ident"], name)])
     return spark.table(quote(name))
 
 
@@ -159,7 +180,7 @@ def silver_temperatures(spark: SparkSession, layers: Layers) -> tuple[DataFrame,
     """Build silver temperatures; returns the table and the number of rows dropped."""
     bronze = layers.read(spark, "bronze", "global_temperatures")
     name = layers.table("silver", "global_temperatures")
-    written = write_checked(silver.temperatures(bronze), name, [_count_check(name)])
+    written = write_checked(silver.temperatures(bronze), name, [count_check(name)])
     dropped = bronze.count() - written
     log.info("wrote %s rows to %s; dropped %s incomplete readings", written, name, dropped)
     return spark.table(quote(name)), dropped
