@@ -185,8 +185,8 @@ def unknown_code_report(arrivals: DataFrame, labels: DataFrame, ports: DataFrame
     return counts.join(known_codes.distinct(), ["column_name", "code"], "left_anti")
 
 
-# Validity rules of raw arrivals: (name, broken-when, offending value as text).
 def arrival_rules():
+    """Validity rules of raw arrivals: (name, broken-when, offending value as text)."""
     bir = F.col("i94bir")
     return (
         ("null_port", F.col("i94port").isNull(), F.col("i94port")),

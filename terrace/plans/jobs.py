@@ -41,6 +41,8 @@ GOLD_TABLES = ("immigration", "demographics", "cities", "airport_codes", "global
 
 
 def count_check(name: str):
+    """A staged-table check: the table holds exactly the rows written."""
+
     def check(staged: DataFrame, written: int) -> None:
         check_count_matches(staged, None, raise_error=True, expected_count=written)
 
@@ -49,6 +51,8 @@ def count_check(name: str):
 
 
 def key_check(keys: Sequence[str]):
+    """A staged-table check: ``keys`` are never NULL and never repeat."""
+
     def check(staged: DataFrame, written: int) -> None:
         if primary_key_violations(staged, keys).limit(1).count():
             raise CheckFailed(f"key {list(keys)} is NULL or repeated")
@@ -77,6 +81,8 @@ def key_and_count_check(keys: Sequence[str], name: str):
 
 
 def not_null_check(columns: Sequence[str]):
+    """A staged-table check: the listed columns hold no NULL."""
+
     def check(staged: DataFrame, written: int) -> None:
         bad = null_counts(staged, columns).filter(~F.col("passed")).limit(1).count()
         if bad:

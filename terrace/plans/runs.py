@@ -30,6 +30,7 @@ from terrace.streaming import arrivals as streams
 
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The raw table ``name`` of the source folder."""
     return raw_table(spark, folder, name)
 
 
@@ -46,6 +47,7 @@ def gold_arrivals(spark: SparkSession, folder: str, columns: Sequence[str] | Non
 
 
 def silver_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver temperature readings built from the raw table."""
     raw = _raw(spark, folder, "land_temperatures")
     return silver.temperatures(silver.bronze_temperature_names(raw))
 
@@ -56,6 +58,7 @@ def silver_demographic_tables(spark: SparkSession, folder: str) -> dict[str, Dat
 
 
 def gold_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold demographics through the normalized silver tables, as the jobs build it."""
     parts = silver_demographic_tables(spark, folder)
     return gold.demographics(parts["cities"], parts["racial_demographics"], parts["demographics"])
 

@@ -85,10 +85,12 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the catalog has a table or view called ``name``."""
     return spark.catalog.tableExists(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop the table or view ``name`` if it exists (Spark removes a managed table's files)."""
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     spark.sql(f"DROP VIEW IF EXISTS {quote(name)}")
 
