@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.dates import compact_date
 from terrace.functions.numbers import code_to_key
 from terrace.operators.decode import label_lookup
+from terrace.operators.quality import CheckFailed
+from terrace.sources.catalog import quote, write_table
 
 
 def _rows():
@@ -215,6 +217,27 @@ def clean_rows(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.size("__broken") == 0).drop("__broken")
 
 
+def split_invalid(arrivals: DataFrame, clean_table: str, quarantine_table: str) -> DataFrame:
+    """Write clean arrivals onward and broken ones to quarantine; check they add up.
+
+    The clean write observes, in the same pass, how many rows came in and how
+    many broke a rule, so the check ``clean + quarantined rows == input``
+    costs no extra scan and no intermediate table.  Returns the quarantine
+    table (one row per row and broken rule).
+    """
+    spark = arrivals.sparkSession
+    seen = Observation("quarantine_split")
+    flagged = flag_invalid(arrivals).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.size("__broken") > 0).alias("broken")
+    )
+    clean = write_table(clean_rows(flagged), clean_table)
+    counts = seen.get
+    write_table(quarantine_rows(flag_invalid(arrivals)), quarantine_table)
+    if clean + counts["broken"] != counts["rows"]:
+        raise CheckFailed(f"clean {clean} + quarantined {counts['broken']} rows != {counts['rows']} input rows")
+    return spark.table(quote(quarantine_table))
+
+
 def daily_arrival_anomalies(silver_arrivals: DataFrame, threshold: int = 3, min_days: int = 30) -> DataFrame:
     """Days whose admissions are ``threshold`` or more standard deviations off the port's mean.
 

@@ -583,21 +583,17 @@ def unknown_code_report(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival rows that break a validity rule, one row per rule broken.
 
-    Writes the quarantine rows and the clean rows to fresh bronze tables and
+    Writes the clean rows and the quarantine rows to fresh bronze tables and
     checks that clean plus quarantined rows make up the input.
     """
     layers = Layers.isolated("quarantine")
     layers.create(spark)
-    flagged = reports.flag_invalid(_raw(spark, folder, "arrivals"))
-    flagged_table = layers.table("bronze", "arrivals_flagged")
-    total = write_table(flagged, flagged_table)
-    stored = spark.table(quote(flagged_table))
-    clean = write_table(reports.clean_rows(stored), layers.table("bronze", "arrivals_clean"))
-    write_table(reports.quarantine_rows(stored), layers.table("bronze", "arrivals_quarantine"))
-    broken = stored.filter(F.size("__broken") > 0).count()
-    if clean + broken != total:
-        raise ops.CheckFailed(f"clean {clean} + quarantined {broken} rows != {total} input rows")
-    return spark.table(quote(layers.table("bronze", "arrivals_quarantine")))
+    quarantine = reports.split_invalid(
+        _raw(spark, folder, "arrivals"),
+        layers.table("bronze", "arrivals_clean"),
+        layers.table("bronze", "arrivals_quarantine"),
+    )
+    return quarantine
 
 
 def daily_arrival_anomalies(spark: SparkSession, folder: str) -> DataFrame:
