@@ -7,8 +7,9 @@ all records costs one row per record, not a quadratic number of edges.
 
 Labels are propagated in rounds: every hub takes the smallest label of its
 members, then every record takes the smallest label of its hubs.  Each round
-is two grouped aggregations; rounds repeat until no label changes, which
-takes about as many rounds as the longest chain of hubs.  The labels are
+is two grouped aggregations; the first needs no join because every record
+starts labelled with its own id.  Rounds repeat until no label changes,
+which takes about as many rounds as the longest chain of hubs.  The labels are
 checkpointed every round so the lineage stays short and a lost executor
 only recomputes one round.
 """
@@ -39,7 +40,19 @@ def connected_components(df: DataFrame, node: str, links: Sequence[str]) -> Data
         memberships = m if memberships is None else memberships.unionByName(m)
     memberships = materialize(memberships)
 
-    labels = materialize(df.select(F.col(node).alias("__node"), F.col(node).alias("__label")))
+    # First round without a join: every node starts labelled with its own id,
+    # so a hub's label is simply its smallest member.
+    first_hub = memberships.groupBy("__link", "__value").agg(F.min("__node").alias("__hub_label"))
+    first_offer = (
+        memberships.join(first_hub, ["__link", "__value"])
+        .groupBy("__node")
+        .agg(F.min("__hub_label").alias("__offer"))
+    )
+    labels = materialize(
+        df.select(F.col(node).alias("__node"))
+        .join(first_offer, "__node", "left")
+        .select("__node", F.least(F.col("__node"), F.coalesce(F.col("__offer"), F.col("__node"))).alias("__label"))
+    )
     while True:
         hub = (
             memberships.join(labels, "__node")
