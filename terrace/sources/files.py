@@ -64,13 +64,14 @@ def read_file(spark: SparkSession, path: str, file_format: str, delimiter: str =
 def scan_parquet_dir(spark: SparkSession, directory: str) -> DataFrame:
     """Rows of the Parquet files directly inside ``directory``.
 
-    Other files and subdirectories contribute nothing: the glob filter drops
-    non-Parquet names and recursive lookup stays off.
+    Other files and subdirectories contribute nothing, even a subdirectory
+    whose own name ends in ``.parquet``: the directory itself is listed, the
+    file-name filter keeps ``*.parquet`` files and recursive lookup stays off.
     """
     return (
         spark.read.option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", False)
-        .parquet(f"{directory.rstrip('/')}/*.parquet")
+        .parquet(directory.rstrip("/"))
     )
 
 

@@ -56,6 +56,7 @@ def test_scan_parquet_dir_ignores_other_files_and_subfolders(spark, tmp_path):
     base = str(tmp_path / "dir")
     spark.range(3).coalesce(1).write.parquet(base)
     spark.range(10, 12).coalesce(1).write.parquet(base + "/nested")
+    spark.range(20, 22).coalesce(1).write.parquet(base + "/nested_output.parquet")
     with open(os.path.join(base, "notes.txt"), "w") as fh:
         fh.write("not parquet")
     assert sorted(r[0] for r in scan_parquet_dir(spark, base).collect()) == [0, 1, 2]
