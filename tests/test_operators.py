@@ -225,3 +225,42 @@ def test_dedup_two_phase_plan_matches_single_aggregation(spark):
     latest_two = ops.dedup_by_key(df, ["k"], latest_by=F.col("n"), two_phase=True)
     assert rows(latest_single) == rows(latest_two)
     assert len(rows(single)) == 51
+
+
+def test_home_country_pairs_equal_brute_force_head(spark):
+    import datetime as dt
+    import random
+
+    from terrace.plans.analyst import home_country_temperature
+
+    rnd = random.Random(5)
+    countries = ["Aland", "aland", "Bemo", "Cyra", None]
+    arrivals = []
+    for i in range(300):
+        month = rnd.choice([1, 2, 3, None])
+        country = "ALAND" if i < 120 else rnd.choice(["ALAND", "BEMO", "CYRA", "DOVA", None])
+        city = rnd.choice(["P1", "P2", "P3", None])
+        arrivals.append((i, month, country, city, dt.date(2016, 1, 1) + dt.timedelta(days=rnd.randint(0, 60))))
+    readings = []
+    for _ in range(200):
+        d = dt.date(rnd.randint(1990, 1995), rnd.randint(1, 3), 1)
+        readings.append((d, float(rnd.choice([1, 2, 3])), rnd.choice(countries)))
+    arr = spark.createDataFrame(
+        arrivals, "cicid int, month int, residency_country string, port_city string, arrival_date date"
+    )
+    temps = spark.createDataFrame(readings, "record_date date, average_temperature double, country string")
+
+    def big(v):
+        return (1, "") if v is None else (0, v)
+
+    pairs = [
+        (a[3], a[4], r[0], r[1], r[2])
+        for a in arrivals
+        for r in readings
+        if a[1] is not None and r[2] is not None and a[2] is not None
+        and a[1] == r[0].month and a[2].upper() == r[2].upper()
+    ]
+    pairs.sort(key=lambda p: (big(p[4]), -p[2].toordinal(), big(p[3]), big(p[0]), big(p[1])))
+    for limit in (1, 7, 40):
+        got = [tuple(r) for r in home_country_temperature(arr, temps, limit).collect()]
+        assert got == pairs[:limit]
