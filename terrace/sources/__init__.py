@@ -14,6 +14,7 @@ from terrace.sources.codebook import (
     codebook_to_lookup,
     lookup_from_lines,
     port_lookup_from_codebook,
+    read_codebook_file,
     split_port_labels,
 )
 from terrace.sources.files import RAW_TABLES, count_rows_by_file, raw_table, read_file, scan_csv, scan_parquet_dir
@@ -32,6 +33,7 @@ __all__ = [
     "publish_snapshot",
     "quote",
     "raw_table",
+    "read_codebook_file",
     "read_file",
     "restore_interrupted",
     "scan_csv",

@@ -12,7 +12,7 @@ with JVM regular expressions; each entry then becomes its own row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.text import blank_to_null, split_place_label
@@ -56,7 +56,8 @@ def codebook_to_lookup(text: DataFrame, column: str = "text") -> DataFrame:
     )
     quoted_code = F.regexp_extract("__entry", ENTRY, 1)
     bare_code = F.regexp_extract("__entry", ENTRY, 2)
-    raw_code = F.when(F.col("__entry").startswith("'") | F.col("__entry").rlike(r"^\s*'"), quoted_code).otherwise(bare_code)
+    # A match starts at its code: a quote there means the code is quoted.
+    raw_code = F.when(F.col("__entry").startswith("'"), quoted_code).otherwise(bare_code)
     return entries.select(
         "format",
         _unquote(raw_code).alias("code"),
@@ -64,6 +65,11 @@ def codebook_to_lookup(text: DataFrame, column: str = "text") -> DataFrame:
     )
 
 
+def read_codebook_file(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup of codebook text files, one document per file."""
+    return codebook_to_lookup(spark.read.text(path, wholetext=True), column="value")
+
+
 def lookup_from_lines(lines: DataFrame) -> DataFrame:
     """Shortcut: the lookup of a codebook given as numbered lines."""
     return codebook_to_lookup(codebook_text(lines))

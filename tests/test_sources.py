@@ -15,6 +15,7 @@ from terrace.sources import (
     materialize_view,
     port_lookup_from_codebook,
     quote,
+    read_codebook_file,
     read_file,
     scan_csv,
     scan_jdbc,
@@ -202,3 +203,11 @@ def test_read_file_by_format(spark, tmp_path):
     assert read_file(spark, pq, "parquet").count() == 2
     with pytest.raises(ValueError):
         read_file(spark, pq, "xml")
+
+
+def test_codebook_file_matches_codebook_lines(spark, tables, tmp_path):
+    lines = spark.read.parquet(f"{tables}/codebook_lines.parquet")
+    text = "\n".join(r["line"] for r in lines.orderBy("line_no").collect())
+    path = tmp_path / "codebook.txt"
+    path.write_text(text, encoding="utf-8")
+    assert rows(read_codebook_file(spark, str(path))) == rows(lookup_from_lines(lines))
