@@ -115,3 +115,35 @@ def test_code_to_key_matches_truncation(spark, values):
         return str(t) if -(2**63) <= t < 2**63 else None
 
     assert got == [ref(v) for v in values]
+
+
+label_text = st.text(alphabet="ABCXYZ abc,'()-.0123", min_size=1, max_size=12).filter(lambda t: t.strip(" \t"))
+code_text = st.text(alphabet="ABC0123", min_size=1, max_size=4)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["country", "$port", "mode"]),
+            st.lists(st.tuples(code_text, label_text, st.booleans()), min_size=1, max_size=6),
+        ),
+        min_size=1,
+        max_size=3,
+    )
+)
+def test_codebook_round_trip(spark, blocks):
+    from terrace.sources.codebook import lookup_from_lines
+
+    lines, expected = ["/* header with an entry-like line: 99 = 'NOT AN ENTRY' */"], []
+    for name, entries in blocks:
+        lines.append(f"  value {name}")
+        for code, label, quoted in entries:
+            shown = f"'{code} '" if quoted else code
+            lines.append(f"   {shown}\t=\t'{label.replace(chr(39), chr(39) * 2)}  '")
+            expected.append((name.lstrip("$"), code.strip(" \t"), label.strip(" \t")))
+        lines.append(";")
+        lines.append("/* between blocks */")
+    df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(lines)], "line_no bigint, line string")
+    got = Counter(tuple(r) for r in lookup_from_lines(df).collect())
+    assert got == Counter(expected)
