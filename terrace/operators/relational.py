@@ -4,10 +4,11 @@ Scale notes
 -----------
 * Lookups are broadcast only after :func:`fits` has proven a row bound on
   them; past the bound the same join runs as a shuffle join.
-* Dedup is an aggregation (``min``/``max`` of the row as a struct), so a
-  key that holds a large share of the rows is combined map-side before the
-  shuffle instead of landing whole in one task, and the surviving row is
-  deterministic, which keeps reruns identical.
+* Dedup counts the key column first; rows whose key is unique pass through
+  without a shuffle, and only repeated keys are aggregated (``min``/``max``
+  of the row as a struct), combined map-side before the shuffle, so a key
+  holding a large share of the rows never lands whole in one task.  The
+  surviving row is deterministic, which keeps reruns identical.
 * Dense ids are numbered inside range buckets and offset by the sizes of
   earlier buckets; nothing is pulled into a single partition.
 """
@@ -27,7 +28,6 @@ BROADCAST_MAX_ROWS = 2_000_000
 DEFAULT_SALT = 32
 
 
-
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
