@@ -76,8 +76,8 @@ def silver_arrivals_cte(columns=None) -> str:
     smallest); a query that selects fewer columns may keep another of the
     tied rows, which the definition allows.
     """
-    chosen = [c for c in (columns or SILVER_FROM_RAW) if c != "cicid"]
-    tiebreak = ", ".join(f"{SILVER_FROM_RAW[c]} DESC NULLS LAST" for c in chosen)
+    chosen = [c for c in (SILVER_FROM_RAW if columns is None else columns) if c != "cicid"]
+    order = ", ".join(["filed DESC NULLS LAST"] + [f"{SILVER_FROM_RAW[c]} DESC NULLS LAST" for c in chosen])
     return f"""
 lk AS (SELECT format, trim(code) AS code, min(label) AS label FROM code_labels GROUP BY 1, 2),
 keyed AS (
@@ -85,7 +85,7 @@ keyed AS (
   FROM arrivals),
 one AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY cicid_i ORDER BY filed DESC NULLS LAST, {tiebreak}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY cicid_i ORDER BY {order}) AS rn
     FROM keyed) WHERE rn = 1),
 silver AS (
   SELECT o.cicid_i AS cicid, {_int('o.i94yr')} AS year, {_int('o.i94mon')} AS month,

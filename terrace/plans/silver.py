@@ -67,7 +67,8 @@ def file_date(arrivals: DataFrame) -> F.Column:
 def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
     """Raw arrival columns (besides ``cicid``) needed for the given silver columns."""
     raw_for = dict(IMMIGRATION_COLUMNS)
-    return [raw_for[c] for c in (columns or SILVER_IMMIGRATION) if c != "cicid"]
+    chosen = SILVER_IMMIGRATION if columns is None else columns
+    return [raw_for[c] for c in chosen if c != "cicid"]
 
 
 def keyed_arrivals(arrivals: DataFrame, raw_cols: Sequence[str]) -> DataFrame:
@@ -107,7 +108,7 @@ def immigration(
     repeated ``cicid`` the row filed last wins (a NULL file date is oldest),
     so a re-sent record replaces the earlier version, and every value comes
     from that one row.  ``columns`` limits the output (``cicid`` is always
-    kept) so a query moves only what it needs through the dedup shuffle.
+    kept) so a query reads and deduplicates only the columns it needs.
     """
     raw_cols = raw_columns_for(columns)
     # An input that arrives in fewer splits than cores is spread first, so
