@@ -310,3 +310,21 @@ def port_season_profile(silver_arrivals: DataFrame) -> DataFrame:
         F.col("arrivals").alias("peak_arrivals"),
         (F.col("arrivals") / F.col("total")).alias("peak_share"),
     )
+
+
+def repeat_visitor_share(silver_arrivals: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per residence country: admissions, admissions of repeat visitors, and their share.
+
+    ``clusters`` gives each cicid its visitor cluster size (admissions linked
+    by a shared admission or INS number); an admission counts as a repeat
+    visit when its cluster holds more than one admission.  Both inputs have
+    one row per cicid, so the join does not multiply rows.
+    """
+    joined = silver_arrivals.select("cicid", "residency_country").join(
+        clusters.select("cicid", "cluster_size"), "cicid", "left"
+    )
+    repeat = F.coalesce(F.col("cluster_size"), F.lit(1)) > 1
+    counts = joined.groupBy("residency_country").agg(
+        _rows().alias("arrivals"), F.count_if(repeat).alias("repeat_arrivals")
+    )
+    return counts.withColumn("repeat_share", F.col("repeat_arrivals") / F.col("arrivals"))

@@ -767,3 +767,10 @@ def arrivals_by_address_state(spark: SparkSession, folder: str) -> DataFrame:
 def port_season_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each port's admissions, active months and peak month."""
     return reports.port_season_profile(silver_arrivals(spark, folder, ["port_code", "month"]))
+
+
+def repeat_visitor_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each residence country's admissions made by repeat visitors."""
+    s = silver_arrivals(spark, folder, ["residency_country", "admnum", "insnum"])
+    clusters = graph.connected_components(s.select("cicid", "admnum", "insnum"), "cicid", ["admnum", "insnum"])
+    return reports.repeat_visitor_share(s, clusters.withColumnRenamed("component_size", "cluster_size"))

@@ -163,3 +163,20 @@ def test_visa_classifier_beats_majority_on_holdout(spark, tables):
     accuracy = joined.filter(F.col("visa_purpose") == F.col("predicted")).count() / holdout.count()
     baseline = holdout.filter(F.col("visa_purpose") == majority).count() / holdout.count()
     assert accuracy >= baseline + 0.02, (accuracy, baseline)
+
+
+def test_repeat_visitor_share_matches_brute_force(spark, tables_odd):
+    got = {r[0]: (r[1], r[2]) for r in runs.repeat_visitor_share(spark, tables_odd).collect()}
+    rows = [
+        (r["cicid"], r["admnum"], r["insnum"], r["residency_country"])
+        for r in runs.silver_arrivals(spark, tables_odd, ["residency_country", "admnum", "insnum"]).collect()
+    ]
+    brute = _brute_components([r[:3] for r in rows])
+    sizes = defaultdict(int)
+    for root in brute.values():
+        sizes[root] += 1
+    expected = defaultdict(lambda: [0, 0])
+    for cicid, _, _, country in rows:
+        expected[country][0] += 1
+        expected[country][1] += sizes[brute[cicid]] > 1
+    assert got == {k: tuple(v) for k, v in expected.items()}
