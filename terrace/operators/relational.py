@@ -277,6 +277,7 @@ def surrogate_key(
     numbered = ranged.withColumn(
         "__rn", F.row_number().over(Window.partitionBy("__bucket").orderBy(*order))
     )
+    # One row per bucket: bounded by the bucket count.
     out = numbered.join(F.broadcast(offsets), "__bucket")
     rest = keys if distinct else base.columns
     return out.select((F.col("__offset") + F.col("__rn")).cast("int").alias(id_col), *rest)

@@ -40,7 +40,8 @@ def _new_keys_only(batch_silver: DataFrame, existing: DataFrame) -> DataFrame:
     keys = batch_silver.select("cicid")
     small = small_or_none(keys)
     if small is not None:
-        # Find which batch keys already exist by scanning only silver's key column.
+        # Find which batch keys already exist by scanning only silver's key
+        # column; they are a subset of the proven-small batch keys.
         seen = existing.select("cicid").join(small, "cicid", "left_semi")
         return batch_silver.join(F.broadcast(seen), "cicid", "left_anti")
     return batch_silver.join(existing.select("cicid"), "cicid", "left_anti")

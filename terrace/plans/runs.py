@@ -21,6 +21,7 @@ from terrace import operators as ops
 from terrace.functions import dates
 from terrace.operators import graph, learn, sketches
 from terrace.operators.decode import label_lookup
+from terrace.operators.relational import small_or_none
 from terrace.plans import analyst, climate, gold, incremental, jobs, places, silver
 from terrace.plans import arrival_reports as reports
 from terrace.sources import codebook, sinks
@@ -689,7 +690,8 @@ def visa_purpose_classifier(spark: SparkSession, folder: str) -> DataFrame:
     known = label_lookup(labels).filter(F.col("format") == "visa").select(F.col("label").alias("visa_purpose"))
     cols = ["visa_purpose", "age_in_years", "gender", "residency_country", "port_code", "arrival_mode",
             "airline", "arrival_date", "departure_date", "admitted_until"]
-    s = silver_arrivals(spark, folder, cols).join(F.broadcast(known), "visa_purpose", "left_semi")
+    small = small_or_none(known)
+    s = silver_arrivals(spark, folder, cols).join(small if small is not None else known, "visa_purpose", "left_semi")
     features = learn.visa_features(s)
     holdout = F.col("cicid") % 10 == 7
     return learn.train_and_predict(features.filter(~holdout), features.filter(holdout))
