@@ -10,6 +10,7 @@ from terrace.operators.columns import (
     filter_in_ignore_case,
     rename_columns,
     safe_cast,
+    snake_case_columns,
     split_table,
 )
 from terrace.operators.decode import decode_labels, label_lookup
@@ -67,6 +68,7 @@ __all__ = [
     "resolve_foreign_key",
     "safe_cast",
     "salted_join",
+    "snake_case_columns",
     "sort_limit",
     "split_table",
     "surrogate_key",

@@ -6,6 +6,7 @@ them into one projection inside the scan's codegen stage.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +83,15 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.toDF(*[mapping.get(name, name) for name in df.columns])
 
 
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Header text to snake case: lower case, blanks and hyphens become ``_``.
+
+    ``Median Age`` becomes ``median_age`` and ``Foreign-born`` becomes
+    ``foreign_born``; names already in snake case are unchanged.
+    """
+    return rename_columns(df, {c: re.sub(r"[\s\-]+", "_", c.strip()).lower() for c in df.columns})
+
+
 def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Remove columns; naming an absent column is not an error."""
     return df.drop(*list(columns))

@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.operators.columns import snake_case_columns
 from terrace.operators.quality import CheckFailed, check_count_matches, null_counts, primary_key_violations
 from terrace.plans import gold, silver
 from terrace.sources.catalog import Layers, publish_snapshot, quote, write_checked, write_table
@@ -125,7 +126,8 @@ def bronze_ingest(spark: SparkSession, sources: Mapping[str, DataFrame], layers:
 
     ``sources`` maps raw table names (arrivals, airport_codes,
     city_demographics, land_temperatures) to frames.  Temperature headers are
-    lower-cased.  Returns ``(table_name, row_count)``; a table whose count
+    lower-cased and demographic headers put in snake case (``Median Age`` ->
+    ``median_age``; already snake-case names are kept).  Returns ``(table_name, row_count)``; a table whose count
     differs from what was written fails the job.
     """
     layers.create(spark)
@@ -134,6 +136,8 @@ def bronze_ingest(spark: SparkSession, sources: Mapping[str, DataFrame], layers:
         frame = sources[source]
         if table == "global_temperatures":
             frame = silver.bronze_temperature_names(frame)
+        elif table == "demographics":
+            frame = snake_case_columns(frame)
         return table, _write_counted(frame, layers.table("bronze", table))
 
     rows = run_together([lambda t=t, s=s: land(t, s) for t, s in BRONZE_SOURCES.items()])

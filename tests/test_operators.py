@@ -264,3 +264,9 @@ def test_home_country_pairs_equal_brute_force_head(spark):
     for limit in (1, 7, 40):
         got = [tuple(r) for r in home_country_temperature(arr, temps, limit).collect()]
         assert got == pairs[:limit]
+
+
+def test_snake_case_columns(spark):
+    # Headers as the demographics CSV writes them.
+    df = spark.createDataFrame([(1, 2, 3, 4)], "`Median Age` int, `Foreign-born` int, `State Code` int, city int")
+    assert ops.snake_case_columns(df).columns == ["median_age", "foreign_born", "state_code", "city"]
