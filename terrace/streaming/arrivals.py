@@ -11,8 +11,9 @@ without losing or repeating rows:
 * :func:`port_month_counts` and :func:`daily_port_counts` keep running
   counts of distinct admissions; rows are deduplicated on their key in state
   and then counted, so exact repeats and re-sent records count once and a
-  late row still counts.  With ``late_days`` set, state older than that is
-  dropped (bounded state); by default it is kept until the stream ends.
+  late row still counts.  By default that state is kept until the stream
+  ends; ``daily_port_counts(late_days=...)`` trades rows later than the
+  given lag for bounded state.
 """
 
 from __future__ import annotations
@@ -73,9 +74,12 @@ def port_month_counts(stream: DataFrame) -> DataFrame:
 def daily_port_counts(stream: DataFrame, late_days: int | None = None) -> DataFrame:
     """Running number of distinct ``cicid`` per (arrival day, i94port).
 
-    The arrival day is the event time.  Without ``late_days`` every row
-    counts however late it comes; with it, the watermark lets Spark drop
-    state for days more than ``late_days`` behind the newest arrival.
+    The arrival day is the event time.  Without ``late_days`` (the default)
+    every row counts however late it comes, and the dedup state keeps every
+    (day, port, cicid) seen.  With ``late_days`` the state is bounded
+    instead: rows whose day is more than ``late_days`` behind the newest
+    arrival day seen are dropped as too late, and dedup state older than that
+    is released.  Use it only where such rows may be ignored.
     """
     events = stream.select(
         sas_date("arrdate").alias("arrival_date"), "i94port", "cicid"
