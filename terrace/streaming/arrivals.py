@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.dates import sas_date
 from terrace.plans import silver
+from terrace.sources.catalog import publish_snapshot
 from terrace.session import checkpoint_root
 
 ARRIVAL_SCHEMA = (
@@ -107,13 +108,14 @@ def replace_table_each_batch(
 ) -> StreamingQuery:
     """Keep ``table`` equal to an aggregate's full current result.
 
-    The aggregate runs in complete mode; each micro-batch overwrites the
-    table with the whole result, so rewriting a batch after a restart is
-    harmless.
+    The aggregate runs in complete mode; each micro-batch publishes the whole
+    result as a new snapshot behind the view ``table``, so readers switch
+    from one complete result to the next and rewriting a batch after a
+    restart is harmless.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+        publish_snapshot(batch, table, refresh=True)
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
