@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.session import materialize
+from terrace.llm.store import stored
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -40,7 +40,7 @@ def connected(links: DataFrame) -> DataFrame:
     with a NULL end are ignored.  An empty table gives an empty table.
     """
     a, b = F.col("a"), F.col("b")
-    current = materialize(
+    current = stored(
         links.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
     )
     state = None
@@ -49,7 +49,7 @@ def connected(links: DataFrame) -> DataFrame:
         if found == state or found[0] == 0:
             break
         state = found
-        current = materialize(_star(_star(current, larger=True), larger=False))
+        current = stored(_star(_star(current, larger=True), larger=False))
     roots = current.select(b.alias("node"), b.alias("group")).distinct()
     return current.select(a.alias("node"), b.alias("group")).unionByName(roots)
 
@@ -64,14 +64,14 @@ def linked_groups(tiles: DataFrame, similar: Callable[[DataFrame], DataFrame]) -
     no two groups with a link between them stay apart.
     """
     hubs = tiles.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    shared = materialize(tiles.join(hubs, "tile"))
+    shared = stored(tiles.join(hubs, "tile").select("tile", "node", "hub", (F.col("members") > 2).alias("more")))
     first = shared.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     found = connected(similar(first))
-    placed = shared.filter("members > 2").join(found, "node", "left").select(
+    placed = shared.filter("more").join(found, "node", "left").select(
         "tile", "node", "hub", F.coalesce("group", "node").alias("group"))
     parts = placed.groupBy("tile", "group").agg(F.count("*").alias("size"))
     main = parts.groupBy("tile").agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.count("*").alias("groups"))
-    open_tiles = materialize(placed.filter("node <> hub").join(main.filter("groups > 1"), "tile"))
+    open_tiles = stored(placed.filter("node <> hub").join(main.filter("groups > 1"), "tile"))
     outside = open_tiles.filter("group <> main").select("tile", "main", F.col("node").alias("a"), F.col("group").alias("group_a"))
     others = open_tiles.select("tile", F.col("node").alias("b"), F.col("group").alias("group_b"))
     rest = (

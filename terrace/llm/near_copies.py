@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm import tokens
 from terrace.llm.groups import linked_groups
-from terrace.session import materialize
+from terrace.llm.store import stored
 
 BITMAP_WORDS = 16
 # An n-gram is common when it stands in more than one in so many documents.  At most
@@ -82,7 +82,7 @@ def _common_grams(df: DataFrame, text: str, gram: int) -> np.ndarray:
         df.select(text).mapInArrow(count, "gram long, n long, docs long")
         .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     )
-    counts = materialize(counts)
+    counts = stored(counts)
     docs = counts.agg(F.sum("docs")).first()[0] or 0
     often = counts.filter((F.col("n") > max(2, docs / COMMON_SHARE))).select("gram").toPandas()["gram"]
     return np.sort(often.to_numpy(np.int64).view(np.uint64))
@@ -133,7 +133,7 @@ def _similar(df: DataFrame, text: str, gram: int, percent: int, pairs: DataFrame
     # Sets of sizes n and m that differ in d elements have (n + m - d) / 2 in common.
     near_sizes = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
     within = (100 + percent) * (F.col("n_a") + F.col("n_b") - apart) >= 2 * percent * (F.col("n_a") + F.col("n_b"))
-    near = materialize(
+    near = stored(
         pairs.join(one, "a").join(two, "b").filter(near_sizes & within).select("a", "b", "text_a", "text_b")
     )
     wanted = near.select(F.col("text_a").alias("text_key")).unionByName(near.select(F.col("text_b").alias("text_key"))).distinct()
@@ -175,8 +175,8 @@ def near_copy_groups(df: DataFrame, id_column: str, text: str, gram: int = 5, pe
     ``text_key`` is ``xxhash64`` of the text, to tell apart rows with the same id, and ``root``
     numbers the groups even where ids repeat.
     """
-    signed = materialize(_signatures(df, id_column, text, gram, percent, _common_grams(df, text, gram)))
-    nodes = materialize(
+    signed = stored(_signatures(df, id_column, text, gram, percent, _common_grams(df, text, gram)))
+    nodes = stored(
         signed.filter("n > 0").groupBy("node").agg(F.min(F.struct("text_key", "n", "bits", "prefix")).alias("s")).select("node", "s.*")
     )
     prefixes = nodes.select("node", "n", F.explode("prefix").alias("gram"))
@@ -202,12 +202,12 @@ def one_per_group(df: DataFrame, id_column: str, text: str, gram: int = 5, perce
 
     Texts without a word stay.  Of rows that are equal in id and text, one stays.
     """
-    groups = materialize(near_copy_groups(df, id_column, text, gram, percent).filter("n_shingles > 0"))
+    groups = stored(near_copy_groups(df, id_column, text, gram, percent).filter("n_shingles > 0"))
     rows = groups.groupBy("root", "id", "text_key").agg(F.count("*").alias("n"))
     first = rows.groupBy("root").agg(F.min(F.struct("id", "text_key")).alias("first"), F.count("*").alias("rows"))
     others = rows.join(first.filter("rows > 1"), "root").filter(~F.struct("id", "text_key").eqNullSafe(F.col("first")))
     kept = tokens.without_rows(df, id_column, text, others.select("id", "text_key"))
-    repeated = materialize(rows.filter("n > 1").select("id", "text_key"))
+    repeated = stored(rows.filter("n > 1").select("id", "text_key"))
     if repeated.isEmpty():
         return kept
     single = tokens.without_rows(kept, id_column, text, repeated)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm import tokens
-from terrace.session import materialize
+from terrace.llm.store import stored
 
 # Runs are cut into runs of so many strings, then into single ones.
 RUN_LENGTHS = (16, 1)
@@ -96,7 +96,7 @@ def _run_schema(docs: DataFrame) -> str:
 def _shorter_runs(docs: DataFrame, runs: DataFrame, strings: int, length: int) -> DataFrame:
     """The same runs cut into runs of ``strings`` starting offsets, counted from the anchor."""
     per_text = runs.groupBy("id", "text_key").agg(F.collect_set(F.struct("s", "e", "p", "bucket", "known")).alias("runs"))
-    per_text = materialize(per_text)
+    per_text = stored(per_text)
     keys = per_text.select("text_key").distinct()
     if keys.count() <= BROADCAST_IDS:
         keys = F.broadcast(keys)
@@ -146,7 +146,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """
     runs = _text_runs(docs, length)
     shared = runs.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    runs = materialize(runs.join(shared, "bucket"))
+    runs = stored(runs.join(shared, "bucket"))
     found = []
     for strings in (*RUN_LENGTHS, 0):
         place = F.struct("id", "text_key", "s", "e", "p")
@@ -157,10 +157,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         if not strings:
             break
         single = runs.join(repeated.select("bucket", "same"), ["bucket", "same"], "left_anti")
-        single = materialize(single.select("id", "text_key", "s", "e", "p", "bucket", "known"))
+        single = stored(single.select("id", "text_key", "s", "e", "p", "bucket", "known"))
         open_buckets = single.filter("not known").select("bucket").distinct()
         known = repeated.select("one.*", "bucket", F.lit(True).alias("known"))
-        runs = materialize(_shorter_runs(
+        runs = stored(_shorter_runs(
             docs, single.unionByName(known).join(open_buckets, "bucket", "left_semi"), strings, length))
     return reduce(DataFrame.unionByName, found)
 
