@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame
 from terrace.session import checkpoint_root
 
 
+# Spark's setting to delete the shuffle files of a finished write at once, not when the driver frees memory.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the written table.
 
-    Cuts the lineage as a checkpoint does; the files are compressed, and later
-    steps read only the columns they use.
+    Cuts the lineage as a checkpoint does; the files are compressed, later
+    steps read only the columns they use, and the shuffle files of the step are gone when it ends.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/table-{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
