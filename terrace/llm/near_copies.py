@@ -186,7 +186,7 @@ def near_copy_groups(df: DataFrame, id_column: str, text: str, gram: int = 5, pe
     band = F.floor(F.log(F.col("n").cast("double")) / width).cast("int")
     tiles = prefixes.join(shared, "gram").select(
         "node", F.explode(F.array(band, band + 1)).alias("band"), "gram"
-    ).select("node", F.xxhash64("gram", "band").alias("tile"))
+    ).select("node", F.lit(0).alias("band"), F.xxhash64("gram", "band").alias("tile"))
     found = linked_groups(tiles, lambda pairs: _similar(df, text, gram, percent, pairs, nodes))
     placed = signed.select("id", "text_key", F.col("n").alias("n_shingles"), "node").join(
         found.withColumnRenamed("group", "root"), "node", "left"
