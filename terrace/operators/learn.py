@@ -50,16 +50,19 @@ def train_and_predict(
     assembler = VectorAssembler(
         inputCols=[f"{c}__idx" for c in categorical] + list(numeric), outputCol="__features"
     )
+    indexed = Pipeline(stages=indexers).fit(train)
+    # A tree needs a bin for every value of a feature, the one for unknown values included.
+    bins = max([32, *(len(stage.labels) + 1 for stage in indexed.stages)])
     forest = RandomForestClassifier(
         labelCol="__label",
         featuresCol="__features",
         numTrees=trees,
         maxDepth=depth,
-        maxBins=1024,
+        maxBins=bins,
         seed=seed,
     )
-    model = Pipeline(stages=[*indexers, target, assembler, forest]).fit(train)
-    labels = model.stages[len(indexers)].labels
+    model = Pipeline(stages=[indexed, target, assembler, forest]).fit(train)
+    labels = model.stages[1].labels
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     scored = back.transform(model.transform(holdout))
     return scored.select("cicid", "predicted")

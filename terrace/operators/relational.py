@@ -31,10 +31,9 @@ DEFAULT_SALT = 32
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Runs a bounded job (it stops counting after ``max_rows + 1`` rows), so the
-    check itself stays cheap however large ``df`` turns out to be.
+    Rows are counted where they are read; none are sent to another task.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def small_or_none(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
@@ -42,20 +41,6 @@ def small_or_none(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFram
     return F.broadcast(df) if fits(df, max_rows) else None
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when it arrives in fewer partitions.
-
-    A small input (one file with one row group) scans as a single task; a
-    round-robin repartition of such an input is cheap and lets the per-row
-    work after it run on every core.  Inputs already split at least that
-    finely are returned unchanged, so large scans are never shuffled here.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def unique_lookup(lookup: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key value; when a key repeats, all values come from one row (the smallest).
 
@@ -132,10 +117,13 @@ def salted_join(
     """Equi-join on computed key expressions that survives hot keys.
 
     When ``other`` is proven small it is broadcast and ``big`` is never
-    shuffled.  Otherwise every ``big`` row gets a random salt in
+    shuffled.  Otherwise every ``big`` row gets a salt, by a hash of the row, in
     ``[0, salt)`` and ``other`` is replicated once per salt value, so a key
-    holding a third of ``big`` is spread over ``salt`` tasks.
+    holding a third of ``big`` is spread over ``salt`` tasks.  Only joins that keep no
+    unmatched row of ``other`` are possible, since ``other`` is replicated.
     """
+    if how.replace("_", "").lower() not in ("inner", "left", "leftouter", "leftsemi", "semi", "leftanti", "anti"):
+        raise ValueError(f"a salted join can't be {how!r}")
     left = big.withColumns({f"__k{i}": k for i, k in enumerate(big_keys)})
     right = other.withColumns({f"__r{i}": k for i, k in enumerate(other_keys)})
     n = len(big_keys)
@@ -144,7 +132,7 @@ def salted_join(
         cond = [F.col(f"__k{i}") == F.col(f"__r{i}") for i in range(n)]
         joined = left.join(small, cond, how)
     else:
-        left = left.withColumn("__salt", (F.rand() * salt).cast("int"))
+        left = left.withColumn("__salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt)).cast("int"))
         right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
         cond = [F.col(f"__k{i}") == F.col(f"__r{i}") for i in range(n)]
         joined = left.join(right, cond + [left["__salt"] == right["__salt"]], how)

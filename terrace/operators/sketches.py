@@ -56,10 +56,12 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, name: str = "approx
     return counts.withColumn("__total", total).filter(F.col(name) >= F.col("__total") * min_share).drop("__total")
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; same seed, same sample.
+def sample_file_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row of a file scan kept with probability ``fraction``; same seed and files, same sample.
 
-    Independent per-row draws give every stratum (for example every port) a
-    sample of about ``fraction`` of its rows, repeats drawn separately.
+    A hash of the row's file and place decides, so the sample doesn't depend on how
+    files are split into tasks.  Every stratum (for example every port) gets
+    about ``fraction`` of its rows, and repeated rows are drawn separately.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.filter(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000))

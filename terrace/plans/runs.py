@@ -508,7 +508,8 @@ def refresh_gold_after_load(spark: SparkSession, folder: str) -> DataFrame:
 PORT_ACTIVITY_STEPS = (
     "SELECT i94port, count(*) AS arrivals FROM {bronze}.arrivals GROUP BY i94port",
     "SELECT p.state, count(DISTINCT p.i94_port_code) AS ports, sum(a.arrivals) AS arrivals "
-    "FROM {previous} a JOIN {bronze}.i94_port_codes p ON a.i94port = p.i94_port_code GROUP BY p.state",
+    "FROM {previous} a JOIN (SELECT i94_port_code, min_by(state, struct(city, state)) AS state "
+    "FROM {bronze}.i94_port_codes GROUP BY i94_port_code) p ON a.i94port = p.i94_port_code GROUP BY p.state",
 )
 
 
@@ -674,7 +675,7 @@ def heavy_hitter_ports_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_sample_by_port(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable one-percent sample of every port's admissions."""
-    return sketches.bernoulli_sample(_raw(spark, folder, "arrivals"), 0.01, seed=20160401)
+    return sketches.sample_file_rows(_raw(spark, folder, "arrivals"), 0.01, seed=20160401)
 
 
 def repeat_visitor_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -701,7 +702,7 @@ def visa_purpose_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _arrival_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.read_arrival_files(spark, folder, "arrivals.parquet")
+    return streams.read_arrival_files(spark, f"{folder}/arrivals.parquet*")  # one file or a folder of part files
 
 
 def arrivals_stream_to_silver(spark: SparkSession, folder: str) -> DataFrame:

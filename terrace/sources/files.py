@@ -36,6 +36,7 @@ def scan_csv(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("multiLine", False)
         .load(path)
     )

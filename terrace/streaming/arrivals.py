@@ -11,9 +11,7 @@ without losing or repeating rows:
 * :func:`port_month_counts` and :func:`daily_port_counts` keep running
   counts of distinct admissions; rows are deduplicated on their key in state
   and then counted, so exact repeats and re-sent records count once and a
-  late row still counts.  By default that state is kept until the stream
-  ends; ``daily_port_counts(late_days=...)`` trades rows later than the
-  given lag for bounded state.
+  late row still counts.
 """
 
 from __future__ import annotations
@@ -72,26 +70,12 @@ def port_month_counts(stream: DataFrame) -> DataFrame:
     return distinct.groupBy("i94port", "month").agg(F.count(F.lit(1)).alias("admissions"))
 
 
-def daily_port_counts(stream: DataFrame, late_days: int | None = None) -> DataFrame:
-    """Running number of distinct ``cicid`` per (arrival day, i94port).
-
-    The arrival day is the event time.  Without ``late_days`` (the default)
-    every row counts however late it comes, and the dedup state keeps every
-    (day, port, cicid) seen.  With ``late_days`` the state is bounded
-    instead: rows whose day is more than ``late_days`` behind the newest
-    arrival day seen are dropped as too late, and dedup state older than that
-    is released.  Use it only where such rows may be ignored.
-    """
+def daily_port_counts(stream: DataFrame) -> DataFrame:
+    """Running number of distinct ``cicid`` per (arrival day, i94port); every row counts however late it comes."""
     events = stream.select(
         sas_date("arrdate").alias("arrival_date"), "i94port", "cicid"
     ).filter(F.col("arrival_date").isNotNull() & F.col("i94port").isNotNull())
-    if late_days is not None:
-        events = events.withColumn("__event_time", F.col("arrival_date").cast("timestamp")).withWatermark(
-            "__event_time", f"{late_days} days"
-        )
-        distinct = events.dropDuplicatesWithinWatermark(["arrival_date", "i94port", "cicid"])
-    else:
-        distinct = events.dropDuplicates(["arrival_date", "i94port", "cicid"])
+    distinct = events.dropDuplicates(["arrival_date", "i94port", "cicid"])
     return distinct.groupBy("arrival_date", "i94port").agg(F.count(F.lit(1)).alias("admissions"))
 
 
