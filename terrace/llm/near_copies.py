@@ -3,7 +3,7 @@
 Method: size-banded tiles with bitmap signatures.
 
 1. Every text becomes a set of hashed n-grams, of which a row keeps only the size, a
-   fingerprint, a 1,024-bit bitmap and the *prefix*: its first elements in a fixed order.
+   fingerprint, a 2,048-bit bitmap and the *prefix*: its first elements in a fixed order.
    Two sets that are similar enough share a prefix element.  N-grams
    that many documents contain come last in that order, so that shared
    passages do not bring unrelated documents together.
@@ -34,7 +34,7 @@ from terrace.llm import tokens
 from terrace.llm.groups import linked_groups
 from terrace.llm.store import stored
 
-BITMAP_WORDS = 16
+BITMAP_WORDS = 32
 # An n-gram is common when it stands in more than one in so many documents.  At most
 # COMMON_SHARE times the mean set size can be, which bounds what tasks are sent.
 COMMON_SHARE = 1000
@@ -102,9 +102,9 @@ def _signatures(df: DataFrame, id_column: str, text: str, gram: int, percent: in
                 n = len(own)
                 sizes.append(n)
                 nodes.append(int(tokens.mix(tokens.mix(own).sum(keepdims=True) + np.uint64(n))[0].view(np.int64)) if n else None)
-                bitmap = np.zeros(64 * BITMAP_WORDS, np.uint8)
-                bitmap[(own & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64)] = 1
-                bits.append(np.packbits(bitmap).view(np.int64))
+                # A bit is set for an odd number of elements, so that large sets don't fill the bitmap.
+                places = (own & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64)
+                bits.append(np.packbits((np.bincount(places, minlength=64 * BITMAP_WORDS) & 1).astype(np.uint8)).view(np.int64))
                 length = n - -(-percent * n // 100) + 1 if n else 0
                 if len(often) and n:
                     at = np.minimum(np.searchsorted(often, own), len(often) - 1)
