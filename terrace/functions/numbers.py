@@ -1,9 +1,9 @@
 """Numeric casts that never fail a job.
 
 ANSI mode makes a plain ``cast`` throw on malformed text or overflow, so all
-of these go through ``try_cast``.  Text is read through a wide decimal so that
-``'12.7'`` truncates to 12 the way a numeric cast of a double does, while
-``'N/A'``, ``'NaN'`` and out-of-range values become NULL.
+of these go through ``try_cast``.  A number in text has digits, a sign, a point
+and an exponent, and nothing else: ``'N/A'``, ``'NaN'``, ``'12d'`` and out-of-range values
+become NULL.  Where a whole number is wanted, the fraction is cut off.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql.types import DataType, DoubleType, NumericType, StringType
 
 ColumnLike = Column | str
 
-# Wide enough for any int or bigint with a fraction; larger text is out of range anyway.
-_TEXT_NUMBER = "decimal(38,10)"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_PLAIN = r"^(?<sign>[+-]?)(?=\.?\d)(?<whole>\d*)(\.\d*)?$"
+# Holds any bigint with a fraction; larger numbers are out of range anyway.
+_WITH_EXPONENT = "decimal(38,18)"
 
 
 def _col(c: ColumnLike) -> Column:
@@ -27,7 +29,11 @@ def _integral(c: ColumnLike, target: str, source_type: DataType | None) -> Colum
     if source_type is not None and isinstance(source_type, NumericType):
         # double -> int truncates toward zero; NaN and overflow are NULL under try_cast
         return c.try_cast(target)
-    return F.trim(c.cast("string")).try_cast(_TEXT_NUMBER).try_cast(target)
+    text = F.trim(c.cast("string"))
+    whole = F.regexp_replace(text, _PLAIN, "${sign}0${whole}").try_cast(target)
+    scaled = F.when(text.rlike(_NUMBER), text.try_cast(_WITH_EXPONENT).try_cast(target))
+    # Most text is a whole number already; the patterns are only tried on the rest.
+    return F.coalesce(text.try_cast(target), F.when(text.rlike("[eE]"), scaled).otherwise(whole))
 
 
 def to_int(c: ColumnLike, source_type: DataType | None = StringType()) -> Column:
@@ -46,8 +52,9 @@ def to_long(c: ColumnLike, source_type: DataType | None = StringType()) -> Colum
 
 def to_double(c: ColumnLike) -> Column:
     """Double value of text: blanks ignored, malformed text, NaN and infinity NULL."""
-    d = F.trim(_col(c).cast("string")).try_cast(DoubleType())
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    text = F.trim(_col(c).cast("string"))
+    d = text.try_cast(DoubleType())
+    return F.when(text.rlike(_NUMBER) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def to_decimal(c: ColumnLike, precision: int, scale: int) -> Column:

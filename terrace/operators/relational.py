@@ -4,11 +4,9 @@ Scale notes
 -----------
 * Lookups are broadcast only after :func:`fits` has proven a row bound on
   them; past the bound the same join runs as a shuffle join.
-* Dedup counts the key column first; rows whose key is unique pass through
-  without a shuffle, and only repeated keys are aggregated (``min``/``max``
-  of the row as a struct), combined map-side before the shuffle, so a key
-  holding a large share of the rows never lands whole in one task.  The
-  surviving row is deterministic, which keeps reruns identical.
+* Dedup aggregates the row as a struct (``min``/``max``), combined map-side
+  before its one shuffle, so a key holding a large share of the rows never
+  lands whole in one task.  The surviving row is deterministic, which keeps reruns identical.
 * Dense ids are numbered inside range buckets and offset by the sizes of
   earlier buckets; nothing is pulled into a single partition.
 """
@@ -162,13 +160,7 @@ def _pick_one(df: DataFrame, keys: list[str], latest_by: Column | None) -> DataF
     return picked.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
 
 
-def dedup_by_key(
-    df: DataFrame,
-    keys: Sequence[str] | None = None,
-    latest_by: Column | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    two_phase: bool = True,
-) -> DataFrame:
+def dedup_by_key(df: DataFrame, keys: Sequence[str] | None = None, latest_by: Column | None = None) -> DataFrame:
     """Keep one row per key value, all of its values from one input row.
 
     Without keys, one row per distinct full row.  With keys, the surviving
@@ -176,43 +168,16 @@ def dedup_by_key(
     one with the largest ``latest_by`` value (NULL counts as oldest), ties
     broken by the largest row.  NULL keys form one group.
 
-    Repeated keys are usually rare, so the wide rows are not shuffled: the
-    key column alone is counted (a hash aggregation), the repeated keys are
-    broadcast once their number is proven small, rows with a unique key pass
-    through untouched, and only rows of repeated keys are aggregated (with a
-    map-side partial step, so even a key holding a third of the rows is
-    combined before the shuffle).  Past the bound every row is aggregated.
-    The repeated keys are checkpointed once, so the size check and the join
-    read the same small set instead of counting the keys twice.
-
-    ``two_phase=False`` aggregates every row instead (one shuffle of the
-    whole input); measured on arrival records it is slower at every size
-    tried, because the wide rows are sorted and shuffled.
+    The plan is the same at every size: one scan, and one shuffle on the keys of the
+    columns that ``df`` has.  Rows of a key are combined before the shuffle, so a key
+    holding a third of the rows sends at most one row per task.
     """
     if not keys:
         return df.distinct()
     keys = list(keys)
     if not [c for c in df.columns if c not in keys]:
         return df.select(*keys).distinct()
-    if not two_phase:
-        return _pick_one(df, keys, latest_by)
-    repeated = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > 1)
-        .select(*[F.col(k).alias(f"__rep_{k}") for k in keys])
-    )
-    repeated = materialize(repeated)
-    small = small_or_none(repeated, max_broadcast_rows)
-    if small is None:
-        return _pick_one(df, keys, latest_by)
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(F.col(f"__rep_{k}"))
-        cond = c if cond is None else cond & c
-    singles = df.join(small, cond, "left_anti")
-    repeats = df.join(small, cond, "left_semi")
-    return singles.unionByName(_pick_one(repeats, keys, latest_by))
+    return _pick_one(df, keys, latest_by)
 
 
 def surrogate_key(

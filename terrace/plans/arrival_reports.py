@@ -220,21 +220,24 @@ def clean_rows(flagged: DataFrame) -> DataFrame:
 def split_invalid(arrivals: DataFrame, clean_table: str, quarantine_table: str) -> DataFrame:
     """Write clean arrivals onward and broken ones to quarantine; check they add up.
 
-    The clean write observes, in the same pass, how many rows came in and how
-    many broke a rule, so the check ``clean + quarantined rows == input``
-    costs no extra scan and no intermediate table.  Returns the quarantine
-    table (one row per row and broken rule).
+    The quarantine write observes how many rows it takes and how many rules they break.
+    Both written tables are then counted: the quarantine has to hold every broken
+    rule, and clean rows and quarantined rows together have to be as many as ``arrivals`` has.
+    Returns the quarantine table (one row per row and broken rule).
     """
     spark = arrivals.sparkSession
     seen = Observation("quarantine_split")
-    flagged = flag_invalid(arrivals).observe(
-        seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.size("__broken") > 0).alias("broken")
+    broken = flag_invalid(arrivals).filter(F.size("__broken") > 0).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size("__broken")), F.lit(0)).alias("rules")
     )
-    clean = write_table(clean_rows(flagged), clean_table)
-    counts = seen.get
-    write_table(quarantine_rows(flag_invalid(arrivals)), quarantine_table)
-    if clean + counts["broken"] != counts["rows"]:
-        raise CheckFailed(f"clean {clean} + quarantined {counts['broken']} rows != {counts['rows']} input rows")
+    write_table(clean_rows(flag_invalid(arrivals)), clean_table)
+    write_table(quarantine_rows(broken), quarantine_table)
+    quarantined = seen.get
+    clean, rules, rows = (df.count() for df in (spark.table(quote(clean_table)), spark.table(quote(quarantine_table)), arrivals))
+    if rules != quarantined["rules"]:
+        raise CheckFailed(f"the quarantine holds {rules} of {quarantined['rules']} broken rules")
+    if clean + quarantined["rows"] != rows:
+        raise CheckFailed(f"clean {clean} + quarantined {quarantined['rows']} rows != {rows} input rows")
     return spark.table(quote(quarantine_table))
 
 

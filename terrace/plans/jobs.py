@@ -93,9 +93,8 @@ def not_null_check(columns: Sequence[str]):
 
 
 def _write_counted(df: DataFrame, name: str) -> int:
-    """Overwrite ``name`` with ``df`` and fail unless the table holds what was written."""
-    written = write_table(df, name, "overwrite")
-    check_count_matches(df.sparkSession.table(quote(name)), None, raise_error=True, expected_count=written)
+    """Replace ``name`` by ``df`` once the new table is known to hold what was written."""
+    written = write_checked(df, name, [count_check(name)])
     log.info("wrote %s rows to %s", written, name)
     return written
 
@@ -121,11 +120,13 @@ def run_together(steps: Sequence[Callable[[], object]]) -> list:
 # ---- bronze --------------------------------------------------------------------
 
 
-def bronze_ingest(spark: SparkSession, sources: Mapping[str, DataFrame], layers: Layers) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, sources: Mapping[str, DataFrame], layers: Layers, tables: Sequence[str] = tuple(BRONZE_SOURCES)
+) -> DataFrame:
     """Land arrivals, airports, demographics and temperatures in bronze, values unchanged.
 
     ``sources`` maps raw table names (arrivals, airport_codes,
-    city_demographics, land_temperatures) to frames.  Temperature headers are
+    city_demographics, land_temperatures) to frames; only those of ``tables`` are read.  Temperature headers are
     lower-cased and demographic headers put in snake case (``Median Age`` ->
     ``median_age``; already snake-case names are kept).  Returns ``(table_name, row_count)``; a table whose count
     differs from what was written fails the job.
@@ -140,7 +141,7 @@ def bronze_ingest(spark: SparkSession, sources: Mapping[str, DataFrame], layers:
             frame = snake_case_columns(frame)
         return table, _write_counted(frame, layers.table("bronze", table))
 
-    rows = run_together([lambda t=t, s=s: land(t, s) for t, s in BRONZE_SOURCES.items()])
+    rows = run_together([lambda t=t: land(t, BRONZE_SOURCES[t]) for t in tables])
     return spark.createDataFrame(rows, REPORT)
 
 
@@ -204,15 +205,18 @@ def gold_immigration(spark: SparkSession, layers: Layers, refresh: bool = True)
     s = layers.read(spark, "silver", "immigration")
     ports = layers.read(spark, "bronze", "i94_port_codes")
     name = layers.table("gold", "immigration")
-    written = publish_snapshot(
+
+    def same_as_silver(_published: DataFrame, written: int) -> None:
+        check_count_matches(s, None, raise_error=True, expected_count=written)
+
+    publish_snapshot(
         gold.immigration(s, ports),
         name,
         refresh=refresh,
         partition_by=("year", "month"),
         columns=gold.GOLD_IMMIGRATION,
+        checks=[same_as_silver],
     )
-    if written is not None:
-        check_count_matches(s, None, raise_error=True, expected_count=written)
     return spark.table(quote(name))
 
 

@@ -22,10 +22,10 @@ from terrace.functions import dates
 from terrace.operators import graph, learn, sketches
 from terrace.operators.decode import label_lookup
 from terrace.operators.relational import small_or_none
-from terrace.plans import analyst, climate, gold, incremental, jobs, places, silver
+from terrace.plans import analyst, climate, gold, jobs, places, silver
 from terrace.plans import arrival_reports as reports
 from terrace.sources import codebook, sinks
-from terrace.sources.catalog import Layers, quote, write_table
+from terrace.sources.catalog import Layers, quote
 from terrace.sources.files import RAW_TABLES, raw_table
 from terrace.streaming import arrivals as streams
 
@@ -431,60 +431,59 @@ def port_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.port_dimension(spark, _raw(spark, folder, "port_codes"), Layers.isolated("ports"))
 
 
-def _built(spark: SparkSession, folder: str, prefix: str) -> Layers:
-    """Fresh layers with bronze and the port dimension loaded."""
+def _built(spark: SparkSession, folder: str, prefix: str, *tables: str) -> Layers:
+    """Fresh layers with ``tables`` of bronze loaded; with arrivals come their ports."""
     layers = Layers.isolated(prefix)
     sources = raw_sources(spark, folder)
-    jobs.bronze_ingest(spark, sources, layers)
-    jobs.port_dimension(spark, sources["port_codes"], layers)
+    jobs.bronze_ingest(spark, sources, layers, tables)
+    if "arrivals" in tables:
+        jobs.port_dimension(spark, sources["port_codes"], layers)
     return layers
 
 
 def silver_immigration(spark: SparkSession, folder: str) -> DataFrame:
     """Silver arrivals written (key- and count-checked) from freshly landed bronze."""
-    layers = _built(spark, folder, "silver_imm")
+    layers = _built(spark, folder, "silver_imm", "arrivals")
     return jobs.silver_immigration(spark, _raw(spark, folder, "code_labels"), layers)
 
 
 def silver_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """The silver city dimension (race counts and measures are written beside it)."""
-    layers = _built(spark, folder, "silver_demo")
+    layers = _built(spark, folder, "silver_demo", "demographics")
     return jobs.silver_demographics(spark, layers)
 
 
 def silver_airports(spark: SparkSession, folder: str) -> DataFrame:
     """Silver airports with split coordinates, key-checked on ident."""
-    return jobs.silver_airports(spark, _built(spark, folder, "silver_air"))
+    return jobs.silver_airports(spark, _built(spark, folder, "silver_air", "airport_codes"))
 
 
 def silver_temperatures_job(spark: SparkSession, folder: str) -> DataFrame:
     """Silver temperatures written from bronze; incomplete readings dropped."""
-    table, _dropped = jobs.silver_temperatures(spark, _built(spark, folder, "silver_temp"))
+    table, _dropped = jobs.silver_temperatures(spark, _built(spark, folder, "silver_temp", "global_temperatures"))
     return table
 
 
-def _silver_built(spark: SparkSession, folder: str, prefix: str) -> Layers:
-    layers = _built(spark, folder, prefix)
-    jobs.silver_immigration(spark, _raw(spark, folder, "code_labels"), layers)
-    jobs.silver_demographics(spark, layers)
-    jobs.silver_airports(spark, layers)
-    jobs.silver_temperatures(spark, layers)
-    return layers
-
-
 def gold_immigration_job(spark: SparkSession, folder: str) -> DataFrame:
     """Gold arrivals published from written silver."""
-    return jobs.gold_immigration(spark, _silver_built(spark, folder, "gold_imm"))
+    layers = _built(spark, folder, "gold_imm", "arrivals")
+    jobs.silver_immigration(spark, _raw(spark, folder, "code_labels"), layers)
+    return jobs.gold_immigration(spark, layers)
 
 
 def gold_demographics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Gold demographics published from written silver."""
-    return jobs.gold_demographics(spark, _silver_built(spark, folder, "gold_demo"))
+    layers = _built(spark, folder, "gold_demo", "demographics")
+    jobs.silver_demographics(spark, layers)
+    return jobs.gold_demographics(spark, layers)
 
 
 def gold_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Gold cities, airports and temperatures published; one count row per table."""
-    return jobs.gold_snapshots(spark, _silver_built(spark, folder, "gold_snap"), refresh=True)
+    layers = _built(spark, folder, "gold_snap", "demographics", "airport_codes", "global_temperatures")
+    for job in (jobs.silver_demographics, jobs.silver_airports, jobs.silver_temperatures):
+        job(spark, layers)
+    return jobs.gold_snapshots(spark, layers, refresh=True)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,17 +491,6 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.full_refresh(spark, raw_sources(spark, folder), Layers.isolated("refresh"))
 
 
-def refresh_gold_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold rebuilt from current silver after an incremental load of the arrivals."""
-    layers = _silver_built(spark, folder, "regold")
-    jobs.gold_snapshots(spark, layers, refresh=True)
-    incremental.load_new_batches(
-        spark, [("arrivals", _raw(spark, folder, "arrivals"))], _raw(spark, folder, "code_labels"), layers,
-        refresh_gold=False,
-    )
-    return jobs.refresh_gold_after_load(spark, layers)
-
-
 # Port activity per state: arrivals per port from bronze, then summed per
 # state of the port lookup, in two chained SQL steps.
 PORT_ACTIVITY_STEPS = (
@@ -515,7 +503,7 @@ PORT_ACTIVITY_STEPS = (
 
 def sql_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals per port state computed by chained SQL steps over bronze and written to gold."""
-    layers = _built(spark, folder, "sql_steps")
+    layers = _built(spark, folder, "sql_steps", "arrivals")
     return jobs.sql_steps(spark, PORT_ACTIVITY_STEPS, layers, layers.table("gold", "port_activity"))
 
 
@@ -738,14 +726,10 @@ def arrivals_stream_daily_windows(spark: SparkSession, folder: str) -> DataFrame
 # ---- checks and snapshots over whole tables --------------------------------------
 
 
-def check_count_expected(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrivals landed in bronze, checked against the source's own row count."""
+def check_count_expected(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    """The number of arrivals compared with ``n``; without it, with the number counted just before."""
     arrivals = _raw(spark, folder, "arrivals")
-    layers = Layers.isolated("count_expected")
-    layers.create(spark)
-    table = layers.table("bronze", "arrivals")
-    written = write_table(arrivals, table)
-    return ops.check_count_expected(spark.table(quote(table)), written)
+    return ops.check_count_expected(arrivals, arrivals.count() if n is None else n)
 
 
 def materialize_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,9 +127,9 @@ def write_checked(
     """
     spark = df.sparkSession
     restore_interrupted(spark, name)
-    staging = f"{name}__staging"
+    # A run that was killed may have left files under its own staging name.
+    staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
     previous = f"{name}__previous"
-    drop_table(spark, staging)
     written = write_table(df, staging, "overwrite", partition_by)
     staged = spark.table(quote(staging))
     try:
@@ -154,12 +154,15 @@ def publish_snapshot(
     refresh: bool = True,
     partition_by: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    checks: Sequence[Callable[[DataFrame, int], None]] = (),
 ) -> int | None:
     """Publish ``df`` as the snapshot ``name``: a versioned table behind a view.
 
     If the snapshot exists and ``refresh`` is false it is left as it is and
-    None is returned.  Otherwise the rows go to a new version table, the view
-    is switched to it in one catalog update, and older versions are dropped.
+    None is returned.  Otherwise the rows go to a new version table, the table's row count and
+    ``checks`` (as in :func:`write_checked`) have to pass on it, and the view
+    is switched to it in one catalog update.  The version that readers saw until then stays
+    until the next publish, so that frames opened before this one can still be read; older ones are dropped.
     ``columns`` fixes the column order readers see (partition columns are
     stored last).  Returns the number of rows published.
     """
@@ -169,17 +172,36 @@ def publish_snapshot(
     namespace, _, table = name.rpartition(".")
     version = f"{name}__v{time.time_ns()}"
     written = write_table(df, version, "overwrite", partition_by)
-    if table_exists(spark, name) and not _is_view(spark, name):
-        drop_table(spark, name)
+    stored = spark.table(quote(version))
+    try:
+        if stored.count() != written:
+            raise ValueError(f"{name}: wrote {written} rows, but the table holds another number")
+        for check in checks:
+            check(stored, written)
+    except Exception:
+        drop_table(spark, version)
+        raise
+    replaced = ""
+    if table_exists(spark, name):
+        if _is_view(spark, name):
+            replaced = _view_text(spark, name)
+        else:
+            drop_table(spark, name)
     select = ", ".join(f"`{c}`" for c in columns) if columns else "*"
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT {select} FROM {quote(version)}")
     prefix = f"{table}__v"
     for t in spark.catalog.listTables(namespace or None):
-        if t.name.startswith(prefix) and f"{namespace}.{t.name}" != version:
+        if t.name.startswith(prefix) and f"{namespace}.{t.name}" != version and t.name not in replaced:
             drop_table(spark, f"{namespace}.{t.name}")
     return written
 
 
+def _view_text(spark: SparkSession, name: str) -> str:
+    """The query behind the view ``name``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}")
+    return described.filter("col_name = 'View Text'").first()["data_type"]
+
+
 def _is_view(spark: SparkSession, name: str) -> bool:
     namespace, _, table = name.rpartition(".")
     for t in spark.catalog.listTables(namespace or None):

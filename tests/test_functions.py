@@ -107,3 +107,11 @@ def test_split_to_numbers_keeps_wide_numbers_and_rounds_decimals(spark):
     lat, lon = fn.split_to_numbers("s")
     got = [tuple(r) for r in df.select(lat, lon).collect()]
     assert got == [(1234.5, 0.123456789012345679), (-90.000000000000000001, 100.0)]
+
+
+def test_numbers_in_text_are_cut_not_rounded_and_hold_nothing_else(spark):
+    texts = ["12.99999999999", "-0.99999999999", "12d", "1.5f", ".5", ".", "-", "1.29e1", " 7 ", "2147483648", "NaN", "1e999", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string").repartition(3)
+    out = df.select("i", fn.to_int("s").alias("n"), fn.to_double("s").alias("d")).orderBy("i").collect()
+    assert [r["n"] for r in out] == [12, 0, None, None, 0, None, None, 12, 7, None, None, None, None, None]
+    assert [r["d"] for r in out] == [12.99999999999, -0.99999999999, None, None, 0.5, None, None, 12.9, 7.0, 2147483648.0, None, None, None, None]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.quality import CheckFailed
 from terrace.plans import incremental, jobs, runs
-from terrace.sources.catalog import Layers, quote
+from terrace.sources.catalog import Layers, publish_snapshot, quote, write_checked
 
 
 def table_rows(spark, layers, layer, name):
@@ -50,7 +50,39 @@ def test_silver_airports_rejects_repeated_ident_and_writes_nothing(spark):
     with pytest.raises(CheckFailed):
         jobs.silver_airports(spark, layers)
     assert not spark.catalog.tableExists(layers.table("silver", "airport_codes"))
-    assert not spark.catalog.tableExists(layers.table("silver", "airport_codes__staging"))
+    assert not spark.catalog.listTables(layers.silver)
+
+
+def test_jobs_run_beside_files_of_killed_runs(spark):
+    layers = Layers.isolated("killed")
+    layers.create(spark)
+    frame = spark.range(5).toDF("n")
+    place = spark.sql(f"DESCRIBE DATABASE {layers.silver}").filter("info_name = 'Location'").first()["info_value"]
+    frame.write.parquet(f"{place}/numbers__staging")
+    assert write_checked(frame, layers.table("silver", "numbers")) == 5
+
+
+def test_rejected_snapshot_is_never_visible(spark):
+    layers = Layers.isolated("rejected")
+    layers.create(spark)
+    name = layers.table("gold", "numbers")
+    publish_snapshot(spark.range(5).toDF("n"), name)
+    opened = spark.table(name)
+
+    def reject(_table, _written):
+        raise CheckFailed("too few rows")
+
+    with pytest.raises(CheckFailed):
+        publish_snapshot(spark.range(2).toDF("n"), name, checks=[reject])
+    assert spark.table(name).count() == 5
+    publish_snapshot(spark.range(7).toDF("n"), name)
+    assert opened.count() == 5 and spark.table(name).count() == 7
+
+
+def test_small_jobs_land_only_their_own_table(spark, tables_small):
+    runs.silver_airports(spark, tables_small).count()
+    newest = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("silver_air_") and d.name.endswith("_bronze")]
+    assert {t.name for d in newest for t in spark.catalog.listTables(d)} == {"airport_codes"}
 
 
 def test_gold_snapshots_kept_unless_refreshed(spark, tables_small):

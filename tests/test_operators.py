@@ -215,16 +215,11 @@ def test_split_table(spark):
     assert parts["c"].count() == 1 and parts["r"].count() == 2
 
 
-def test_dedup_two_phase_plan_matches_single_aggregation(spark):
+def test_dedup_of_a_hot_key(spark):
     rows_in = [(k % 50, f"v{k}", k) for k in range(400)] + [(7, "hot", i) for i in range(300)] + [(None, "n", 1)] * 3
     df = spark.createDataFrame(rows_in, "k int, s string, n int").repartition(20)
-    single = ops.dedup_by_key(df, ["k"], two_phase=False)
-    two_phase = ops.dedup_by_key(df, ["k"], two_phase=True)
-    assert rows(single) == rows(two_phase)
-    latest_single = ops.dedup_by_key(df, ["k"], latest_by=F.col("n"), two_phase=False)
-    latest_two = ops.dedup_by_key(df, ["k"], latest_by=F.col("n"), two_phase=True)
-    assert rows(latest_single) == rows(latest_two)
-    assert len(rows(single)) == 51
+    latest = {r["k"]: (r["s"], r["n"]) for r in ops.dedup_by_key(df, ["k"], latest_by=F.col("n")).collect()}
+    assert latest == {k: max(((s, n) for kk, s, n in rows_in if kk == k), key=lambda v: (v[1], v[0])) for k in {r[0] for r in rows_in}}
 
 
 def test_home_country_pairs_equal_brute_force_head(spark):

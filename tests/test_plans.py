@@ -39,12 +39,17 @@ def test_flagship_reads_only_the_columns_it_needs(spark, tables):
         assert names <= {"cicid", "i94port", "dtadfile"}
 
 
-def test_lookups_are_broadcast_and_unique_rows_stay_put(spark, tables):
-    plan = executed(runs.silver_arrivals(spark, tables))
-    assert "BroadcastHashJoin" in plan
-    # Rows with a unique cicid pass the repeated-key check through a
-    # broadcast anti join; only repeated keys reach an aggregation.
-    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan)
+def test_arrivals_are_read_once_and_shuffled_once(spark, tables):
+    arrivals = runs.silver_arrivals(spark, tables, ["port_code"])
+    plan = executed(arrivals).split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[cicid#", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(cicid#", plan)) == 1
+    flagship = executed(runs.top_port_cities(spark, tables)).split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[cicid#", flagship)) == 1
+
+
+def test_lookups_are_broadcast(spark, tables):
+    assert "BroadcastHashJoin" in executed(runs.silver_arrivals(spark, tables))
 
 
 def test_pairing_query_cuts_arrivals_before_the_shuffle(spark, tables):

@@ -95,7 +95,7 @@ def test_to_int_matches_decimal_truncation(spark, values):
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 3)), min_size=1, max_size=60), st.integers(1, 9))
 def test_dedup_keeps_one_whole_row_per_key(spark, rows, parts):
     df = spark.createDataFrame(rows, "k int, v int").repartition(parts)
-    out = [tuple(r) for r in ops.dedup_by_key(df, ["k"], two_phase=True).collect()]
+    out = [tuple(r) for r in ops.dedup_by_key(df, ["k"]).collect()]
     assert sorted(k for k, _ in out) == sorted({k for k, _ in rows})
     assert all((k, v) in rows for k, v in out)
     expected = {k: min(v for kk, v in rows if kk == k) for k, _ in rows}

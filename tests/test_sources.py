@@ -123,9 +123,12 @@ def test_materialize_view_keeps_until_refresh(spark, layers):
     second = spark.createDataFrame([(2,)], "n int")
     assert rows(materialize_view(first, name)) == [(1,)]
     assert rows(materialize_view(second, name)) == [(1,)]
+    opened = spark.table(name)
     assert rows(materialize_view(second, name, refresh=True)) == [(2,)]
+    assert rows(opened) == [(1,)]
+    materialize_view(first, name, refresh=True)
     versions = [t.name for t in spark.catalog.listTables(layers.gold) if t.name.startswith("snap__v")]
-    assert len(versions) == 1
+    assert len(versions) == 2
 
 
 def test_codebook_blocks_entries_and_comments(spark):
