@@ -3,7 +3,7 @@
 Method: bucket-pointer refinement, the way suffix arrays are sorted, on as few
 offsets as exact results allow.
 
-A string of ``length`` bytes is looked at through its parts of half that length (q-grams).
+A string of ``length`` bytes is looked at through its parts of a quarter of that length (q-grams).
 The q-gram with the smallest hash among those in it is its *anchor*, so equal
 strings have equal anchors at equal places, and neighbouring
 strings mostly share one.
@@ -13,8 +13,9 @@ strings mostly share one.
 2. The strings around an anchor form a run of starting offsets.  Buckets
    are refined by the identifiers of the text at the later offsets of these runs: runs
    that agree as a whole are repeats, however many there are.
-3. The other runs are cut into shorter ones, which are refined in the same
-   way down to single strings.  Of runs that agree, one goes on to represent
+3. The other runs are cut into shorter ones, down to single strings.  The bytes that
+   all strings of a shorter run have in common are its new, finer bucket, so a run next to
+   a difference is soon alone and done.  Of runs that agree, one goes on to represent
    them all, so that what is known is reused and no bucket is compared pair by pair.
 
 Identifiers are 64-bit hashes of the bytes, so every task can compute them
@@ -35,16 +36,15 @@ from terrace.llm import tokens
 from terrace.llm.store import stored
 
 # Runs are cut into runs of so many strings, then into single ones.
-RUN_LENGTHS = (16, 1)
+RUN_LENGTHS = (10, 1)
 # Keys of documents to read again are sent to all tasks up to this number, joined beyond.
 BROADCAST_IDS = 1_000_000
 _LOW = np.uint64(0xFFFFFFFF)
-_RUN = "struct<s:int,e:int,p:int,bucket:bigint,known:boolean>"
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Per run: text, first and last starting offset, anchor, the anchor's bucket, identifier.  Offsets are into ``data``."""
-    q, n = length // 2, len(data)
+    q, n = max(1, length // 4), len(data)
     strings = n - length + 1
     if strings <= 0:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
@@ -58,7 +58,7 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
         least = np.minimum(least[:-step], least[step:])
         seen += step
     anchors = (least & _LOW).astype(np.int64)
-    text = np.searchsorted(bounds, np.arange(strings), "right") - 1
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:strings]
     start = np.flatnonzero(np.arange(strings) + length <= bounds[text + 1])
     if not len(start):
         return _runs(data[:0], bounds, length)
@@ -94,8 +94,8 @@ def _run_schema(docs: DataFrame) -> str:
 
 
 def _shorter_runs(docs: DataFrame, runs: DataFrame, strings: int, length: int) -> DataFrame:
-    """The same runs cut into runs of ``strings`` starting offsets, counted from the anchor."""
-    per_text = runs.groupBy("id", "text_key").agg(F.collect_set(F.struct("s", "e", "p", "bucket", "known")).alias("runs"))
+    """The same runs cut into runs of ``strings`` starting offsets, counted from the anchor, with their new buckets."""
+    per_text = runs.groupBy("id", "text_key").agg(F.collect_set(F.struct("s", "e", "p", "known")).alias("runs"))
     per_text = stored(per_text)
     keys = per_text.select("text_key").distinct()
     if keys.count() <= BROADCAST_IDS:
@@ -111,20 +111,22 @@ def _shorter_runs(docs: DataFrame, runs: DataFrame, strings: int, length: int) -
             for data, bounds in tokens.text_runs(batch.column(2)):
                 sums, count = tokens.prefix_sums(data), len(bounds) - 1
                 part = slice(offsets[at], offsets[at + count])
-                s, e, p, bucket, known = (f[part] for f in fields)
+                s, e, p, known = (f[part] for f in fields)
                 text = np.repeat(np.arange(at, at + count), np.diff(offsets[at : at + count + 1]))
                 low, high = (s.astype(np.int64) - p) // strings, (e.astype(np.int64) - p) // strings
                 n = high - low + 1
                 own = np.repeat(np.arange(len(s)), n)
                 piece = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[own]
-                first = np.maximum(s[own], p[own] + piece * strings)
-                last = np.minimum(e[own], p[own] + (piece + 1) * strings - 1)
+                low, high = p[own] + piece * strings, p[own] + (piece + 1) * strings - 1
+                first, last = np.maximum(s[own], low), np.minimum(e[own], high)
                 begin = bounds[text[own] - at]
+                # Also where the run is cut short, the bucket is what all strings between low and high contain.
+                bucket = tokens.part_hashes(sums, begin + high, begin + low + length)
                 same = tokens.part_hashes(sums, begin + first, begin + last + length)
                 rows = pa.array(text[own])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first.astype(np.int32)),
-                     pa.array(last.astype(np.int32)), pa.array(p[own]), pa.array(bucket[own]),
+                     pa.array(last.astype(np.int32)), pa.array(p[own]), pa.array(bucket.view(np.int64)),
                      pa.array(same.view(np.int64)), pa.array(known[own])],
                     names=["id", "text_key", "s", "e", "p", "bucket", "same", "known"])
                 at += count
@@ -149,19 +151,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     runs = stored(runs.join(shared, "bucket"))
     found = []
     for strings in (*RUN_LENGTHS, 0):
-        place = F.struct("id", "text_key", "s", "e", "p")
-        same = runs.groupBy("bucket", "same").agg(F.count("*").alias("n"), F.min(place).alias("one"))
-        repeated = same.filter("n > 1")
-        found.append(runs.filter("not known").join(repeated.select("bucket", "same"), ["bucket", "same"], "left_semi")
-                     .select("id", "text_key", "s", "e"))
+        one = F.min(F.struct("id", "text_key", "s", "e", "p", "known")).alias("one")
+        different = stored(runs.groupBy("bucket", "same").agg(F.count("*").alias("n"), one))
+        repeated = different.filter("n > 1").select("bucket", "same")
+        found.append(runs.filter("not known").join(repeated, ["bucket", "same"], "left_semi").select("id", "text_key", "s", "e"))
         if not strings:
             break
-        single = runs.join(repeated.select("bucket", "same"), ["bucket", "same"], "left_anti")
-        single = stored(single.select("id", "text_key", "s", "e", "p", "bucket", "known"))
-        open_buckets = single.filter("not known").select("bucket").distinct()
-        known = repeated.select("one.*", "bucket", F.lit(True).alias("known"))
-        runs = stored(_shorter_runs(
-            docs, single.unionByName(known).join(open_buckets, "bucket", "left_semi"), strings, length))
+        known = (F.col("n") > 1) | F.col("one.known")
+        unfinished = different.groupBy("bucket").agg(F.count("*").alias("runs"), F.bool_and(known).alias("known")).filter("runs > 1 and not known")
+        rest = different.join(unfinished.select("bucket"), "bucket", "left_semi").select(
+            "one.id", "one.text_key", "one.s", "one.e", "one.p", known.alias("known"))
+        runs = stored(_shorter_runs(docs, rest, min(strings, length), length))
     return reduce(DataFrame.unionByName, found)
 
 

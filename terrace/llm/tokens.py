@@ -42,8 +42,8 @@ _BYTE_FOLDED[0x41:0x5B] = _BYTE[0x61:0x7B]
 
 # Keys of rows are sent to all tasks up to this number, joined beyond.
 BROADCAST_KEYS = 1_000_000
-# Texts are worked on in runs of about so many bytes, which bounds the memory of a task.
-RUN_BYTES = 1 << 21
+# Texts are worked on in runs of about so many bytes, which fit in a core's cache and bound the memory of a task.
+RUN_BYTES = 1 << 17
 
 
 class _Powers:
@@ -55,7 +55,7 @@ class _Powers:
     @classmethod
     def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, RUN_BYTES + 1)
+            size = max(n, 2 * len(cls.up), RUN_BYTES + 1)
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
                 factors = np.full(size, base, np.uint64)
                 factors[0] = 1
