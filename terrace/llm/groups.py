@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.store import stored
@@ -54,7 +54,9 @@ def connected(links: DataFrame) -> DataFrame:
     return current.select(a.alias("node"), b.alias("group")).unionByName(roots)
 
 
-def linked_groups(tiles: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    tiles: DataFrame, similar: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column], Column] | None = None
+) -> DataFrame:
     """``(node, group)`` of the nodes that links connect, where only nodes of one tile can be linked.
 
     ``tiles`` has rows ``(tile, node, band)``, where nodes of bands that aren't neighbours can't be linked; ``similar`` takes pairs ``(a, b)`` and returns the linked ones.
@@ -62,22 +64,25 @@ def linked_groups(tiles: DataFrame, similar: Callable[[DataFrame], DataFrame]) -
     this leaves in several groups, what lies outside the largest group is then compared with every
     node of another group.  A tile of like nodes thus costs one comparison per node, not one per pair, and
     no two groups with a link between them stay apart.
+    ``possible`` takes the column ``sign`` of two nodes and is false for pairs that can't be linked; those are never stored.
     """
+    sign = ["sign"] if possible else []
     hubs = tiles.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    shared = stored(tiles.join(hubs, "tile").select("tile", "node", "band", "hub", (F.col("members") > 2).alias("more")))
+    shared = stored(tiles.join(hubs, "tile").select("tile", "node", "band", "hub", *sign, (F.col("members") > 2).alias("more")))
     first = shared.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     found = connected(similar(first))
     placed = shared.filter("more").join(found, "node", "left").select(
-        "tile", "node", "band", "hub", F.coalesce("group", "node").alias("group"))
+        "tile", "node", "band", "hub", *sign, F.coalesce("group", "node").alias("group"))
     parts = placed.groupBy("tile", "group").agg(F.count("*").alias("size"))
     main = parts.groupBy("tile").agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.count("*").alias("groups"))
     open_tiles = stored(placed.filter("node <> hub").join(main.filter("groups > 1"), "tile"))
     outside = open_tiles.filter("group <> main").select(
-        "tile", "main", F.col("node").alias("a"), F.col("group").alias("group_a"),
+        "tile", "main", F.col("node").alias("a"), F.col("group").alias("group_a"), *(F.col(c).alias("sign_a") for c in sign),
         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    others = open_tiles.select("tile", "band", F.col("node").alias("b"), F.col("group").alias("group_b"))
-    rest = (
-        outside.join(others, ["tile", "band"]).filter("group_a <> group_b and (group_b = main or a < b)").select("a", "b").distinct()
-    )
+    others = open_tiles.select("tile", "band", F.col("node").alias("b"), F.col("group").alias("group_b"), *(F.col(c).alias("sign_b") for c in sign))
+    rest = outside.join(others, ["tile", "band"]).filter("group_a <> group_b and (group_b = main or a < b)")
+    if possible:
+        rest = rest.filter(possible(F.col("sign_a"), F.col("sign_b")))
+    rest = rest.select("a", "b").distinct()
     known = found.select(F.col("node").alias("a"), F.col("group").alias("b"))
     return connected(known.unionByName(similar(rest)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 import uuid
 from collections import Counter
@@ -172,6 +173,34 @@ def test_fuzzy_lines(spark, empty):
     assert fuzzy_lines.remove_repeated_lines(empty, "doc_id", "text").count() == 0
 
 
+def test_fuzzy_lines_finds_every_similar_line(spark):
+    """Lines with 1 to 25 % of their words replaced, left out or added go exactly where the edit distance says."""
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choices("abcdefghijklmnop", k=5)) for _ in range(400)]
+
+    def edits(a: list[str], b: list[str]) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    pairs = []
+    for n in (4, 5, 9, 10, 20, 40, 100):
+        for share in (0.01, 0.05, 0.1, 0.15, 0.2, 0.25):
+            for kind in ("replace", "leave out", "add"):
+                line = draw.choices(vocabulary, k=n)
+                changed = list(line)
+                for at in sorted(draw.sample(range(n), max(1, int(share * n))), reverse=True):
+                    changed[at : at + (kind != "add")] = [] if kind == "leave out" else [draw.choice(vocabulary)]
+                pairs.append((line, changed))
+    rows = [(2 * i + k, " ".join(line)) for i, pair in enumerate(pairs) for k, line in enumerate(pair)]
+    found = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "id int, text string"), "id", "text").collect()
+    expected = {2 * i + 1 for i, (a, b) in enumerate(pairs) if 5 * edits(a, b) <= max(len(a), len(b))}
+    assert len(expected) > 80 and {r.row.id for r in found if r.n_removed} == expected
+
+
 def test_url_rules(spark):
     index = url_rules.build_index(spark, [url_rules.Rule("net", "/", "block"), url_rules.Rule("a.net", "/en/", "allow")])
     urls = ["http://x.NET/p?q", "https://b.a.net/en/1#t", "http://a.net/de", "http://net", "http://casino-win.org/", None, "a.net/", "http://xa.net/en/"]
