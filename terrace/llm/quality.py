@@ -4,7 +4,8 @@ Method: robust multivariate outliers.  Counts of words, symbols and
 repetitions are turned into five measures per text.  For each language and source, the
 centre and covariance of the three quarters of texts that lie closest together are
 estimated (minimum covariance determinant), so outliers don't distort
-them.  Texts far from the centre by Mahalanobis distance are rejected.
+them.  Texts far from the centre by Mahalanobis distance are rejected.  Small sources are
+judged by the estimate of their language, and small languages by that of all texts.
 
 Everything is DataFrame expressions.  Only measures are shuffled, and
 each round of the estimate adds up sums per group in the tasks first, so a source
@@ -26,7 +27,7 @@ MEASURES = ("length", "word_length", "symbols", "line_repeats", "word_repeats")
 # Share of a group's texts that its centre and covariance are taken from, and rounds to find them.
 CORE = 0.75
 ROUNDS = 4
-# Texts of smaller groups are not judged by distance.
+# Texts of smaller groups are judged by the estimate of the next wider group, in the end by that of all texts.
 LEAST_GROUP = 50
 # Least variance of each measure: differences below it are no reason to reject a text.
 LEAST_VARIANCE = 0.25
@@ -100,7 +101,7 @@ def _with_estimate(rows: DataFrame, estimate: DataFrame, groups: list[str]) -> D
     side = estimate.withColumnsRenamed({g: f"of_{g}" for g in groups})
     if side.count() <= BROADCAST_GROUPS:
         side = F.broadcast(side)
-    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in groups])
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in groups], F.lit(True))
     return rows.join(side, same, "left").drop(*(f"of_{g}" for g in groups))
 
 
@@ -121,15 +122,12 @@ def _moments(rows: DataFrame, groups: list[str]) -> DataFrame:
     return materialize(sums.select(*groups, F.array(*(f"m{i}" for i in size)).alias("mean"), factor.alias("factor")))
 
 
-def outlier_distances(rows: DataFrame, groups: list[str]) -> DataFrame:
-    """``rows`` with ``distance``, the squared robust distance from the centre of the row's group.
-
-    ``rows`` has a column per measure.  It is NULL in groups of fewer than ``LEAST_GROUP`` rows.
-    """
+def _estimates(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Robust mean and factored covariance per group of ``LEAST_GROUP`` rows or more; without ``groups``, of all rows."""
     size = range(len(MEASURES))
     quartiles = rows.groupBy(*groups).agg(
         F.count("*").alias("n"), *(F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in MEASURES)
-    ).filter(F.col("n") >= LEAST_GROUP)
+    ).filter(F.col("n") >= (LEAST_GROUP if groups else 1))
     # A normal distribution's quartiles are 1.35 standard deviations apart.
     spread = [F.sqrt(((F.col(m)[2] - F.col(m)[0]) / 1.349) ** 2 + LEAST_VARIANCE) for m in MEASURES]
     estimate = materialize(quartiles.select(
@@ -145,7 +143,22 @@ def outlier_distances(rows: DataFrame, groups: list[str]) -> DataFrame:
         limits = steps.withColumn("up_to", F.sum("n").over(group.orderBy("step"))).withColumn("all", F.sum("n").over(group)) \
             .filter(F.col("up_to") >= CORE * F.col("all")).groupBy(*groups).agg(F.min("step").alias("limit"))
         estimate = _moments(_with_estimate(judged, limits, groups).filter("step <= limit"), groups)
-    return _with_estimate(rows, estimate, groups).withColumn("distance", _distance()).drop("mean", "factor")
+    return estimate
+
+
+def outlier_distances(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """``rows`` with ``distance``, the squared robust distance from the centre of the row's group.
+
+    ``rows`` has a column per measure.  ``groups`` go from wide to narrow: in groups of fewer than ``LEAST_GROUP``
+    rows, the last column is left out until the group is large enough or holds all rows.
+    """
+    judged = rows.withColumn("distance", F.lit(None).cast("double"))
+    for level in range(len(groups), -1, -1):
+        own = groups[:level]
+        judged = _with_estimate(judged, _estimates(rows, own), own).withColumn("distance", F.coalesce("distance", _distance())).drop("mean", "factor")
+        if own and rows.groupBy(*own).count().filter(F.col("count") < LEAST_GROUP).isEmpty():
+            break
+    return judged
 
 
 def judge_quality(
@@ -155,7 +168,7 @@ def judge_quality(
 
     ``base_failed`` is true for fewer than ``least_words`` words or more than
     ``repeated`` % of them in repeated runs.  Other texts are kept unless they are outliers in their
-    group.  NULL and empty texts fail; rows may repeat; NULL is a group of its own.
+    group, or in a wider one where it is small.  NULL and empty texts fail; rows may repeat; NULL is a group of its own.
     """
     names = [f"group_{i}" for i in range(len(groups))]
     source = df.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"),

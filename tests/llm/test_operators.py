@@ -145,6 +145,16 @@ def test_archives_round_trip(spark):
     assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in found)
 
 
+def test_quality_of_small_groups(spark):
+    """Texts of small sources and small languages are judged as well."""
+    good = [(i, " ".join(prose(i, 120)), "en" if i < 180 else "fr", f"s{i % 10}") for i in range(100, 190)]
+    bad = [(998, " ".join(w + "##$$" for w in prose(77, 100)), "en", "s1"), (999, " ".join(w + "##$$" for w in prose(78, 100)), "fr", "s1")]
+    rows = spark.createDataFrame([*good, *bad], "doc_id long, text string, lang string, source string")
+    found = quality.judge_quality(rows, "doc_id", "text").collect()
+    assert all(r.distance is not None for r in found)
+    assert {r.id for r in found if not r.kept} == {998, 999}
+
+
 def test_quality(spark, docs, empty):
     good = [(i, "\n".join(" ".join(prose(i * 9 + k, 30)) for k in range(4)), "en", "s") for i in range(100, 180)]
     bad = (999, " ".join(w + "##$$" for w in prose(77, 100)), "en", "s")
