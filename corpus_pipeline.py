@@ -27,9 +27,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of lines that repeat across documents, and drop documents that have no other line."""
+    """Keep one occurrence of lines that repeat across documents, and drop documents of which nothing but white space is left."""
     lines = fuzzy_lines.remove_repeated_lines(docs, "doc_id", "text")
-    emptied = (F.col("n_removed") > 0) & (fuzzy_lines.normalised(F.col("kept_text")) == "")
+    emptied = (F.col("n_removed") > 0) & ~F.col("kept_text").rlike(r"\S")
     changed = {"text": F.col("kept_text")}
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))

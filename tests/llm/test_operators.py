@@ -231,3 +231,11 @@ def test_pipeline_stages(spark, docs, empty, tables_small):
             out = stage(spark, table, tables_small)
             assert out.columns[: len(docs.columns)] == docs.columns
             assert out.filter(F.col("doc_id").isNull()).isEmpty()
+
+
+def test_pipeline_keeps_numbers_below_a_shared_header(spark):
+    import corpus_pipeline
+
+    rows = [(1, "year and amount\n2001 17\n2002 18"), (2, "year and amount\n2003 19\n2004 20"), (3, "Year and amount\n ")]
+    kept = corpus_pipeline.line_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id: r.text for r in kept} == {1: rows[0][1], 2: "2003 19\n2004 20"}
