@@ -106,7 +106,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     end = END.encode()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, parts, missing, done, held = b"", [], 0, [], 0
+        head, parts, length, missing, done, held = b"", [], 0, 0, [], 0
 
         def batch_of(records: list[tuple]) -> pa.RecordBatch:
             columns = zip(*records, strict=True) if records else [()] * 6
@@ -119,15 +119,17 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for value in batch.column(0):
                 part = value.as_py()
                 if not head:
-                    head, parts = part, []
-                    missing = int(re.search(rb"\r\nContent-Length: (\d+)", head)[1])
+                    # A payload that ends in line breaks is cut early, and leaves the separator's rest here.
+                    head, parts = part.lstrip(b"\r\n"), []
+                    if head:
+                        length = missing = int(re.search(rb"\r\nContent-Length: (\d+)", head)[1])
                     continue
                 parts.append(part)
-                missing -= len(part)
+                missing -= len(part) + len(end)
+                # The separator after a part belongs to the block as far as the block's length reaches.
                 if missing > 0:
-                    missing -= len(end)
                     continue
-                done.append(_parse(head, end.join(parts)))
+                done.append(_parse(head, end.join([*parts, b""])[:length]))
                 held += len(done[-1][-1])
                 head = b""
                 if held > _HELD_BYTES:

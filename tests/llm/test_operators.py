@@ -145,6 +145,18 @@ def test_archives_round_trip(spark):
     assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in found)
 
 
+def test_archives_keep_line_breaks_at_the_end(spark):
+    ends = ["\r", "\n", "\r\n", "\r\n\r", "\r\n\r\n", "\r\n" * 3, "\r\n" * 4, "\n\r\n"]
+    payloads = [start + end for end in ends for start in ("", "a page")]
+    pages = spark.createDataFrame([(i, "http://a/", p) for i, p in enumerate(payloads)], "page_id long, url string, html string")
+    # In one archive each payload is followed by another record, in single ones by the end of the file.
+    for parts in (1, len(payloads)):
+        folder = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+        warc.write_archives(pages.repartitionByRange(parts, "page_id"), "page_id", "url", "html", folder)
+        found = {int(r.id): bytes(r.payload).decode() for r in warc.read_archives(spark, folder).collect()}
+        assert found == dict(enumerate(payloads))
+
+
 def test_quality_of_small_groups(spark):
     """Texts of small sources and small languages are judged as well."""
     good = [(i, " ".join(prose(i, 120)), "en" if i < 180 else "fr", f"s{i % 10}") for i in range(100, 190)]
