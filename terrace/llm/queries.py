@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm import (
+    alignment,
     decontaminate,
     fuzzy_lines,
+    hard_negatives,
     licenses,
     mixing,
     near_copies,
     passages,
+    pieces,
     quality,
     token_counts,
     url_rules,
@@ -49,9 +52,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def _tokenizer(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def document_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Characters and tokens of every document; ``model`` is a SentencePiece file, by default the one in ``TOKENIZER_DIR``."""
-    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = model or _tokenizer("piece_bpe_32k.model")
     counts = token_counts.token_counts(_table(spark, folder, "documents"), "doc_id", "text", token_counts.Vocabulary.load(path))
     return counts.withColumnRenamed("id", "doc_id")
 
@@ -107,3 +115,29 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict for the URL of every page."""
     index = url_rules.build_index(spark, URL_RULES)
     return url_rules.judge_urls(_table(spark, folder, "pages"), "page_id", "url", index).withColumnRenamed("id", "page_id")
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded to the ids of a SentencePiece model and decoded again: number of ids, digests of ids and text."""
+    model = pieces.PieceModel(_tokenizer("piece_bpe_32k.model", tokenizers))
+    encoded = pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), "text", "ids", model).drop("text")
+    decoded = pieces.decode_ids(encoded, "ids", "text", model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, in whole numbers of 1/256; one label in seven is moved on to test the search."""
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = _table(spark, folder, "embeddings").filter(sound).select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"), whole.alias("vector"))
+    return hard_negatives.mine_negatives(rows, "vec_id", "label", "vector", F.col("vec_id") % 100 == 0)
+
+
+def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer meet in every document."""
+    one = alignment.ByteModel(_tokenizer("byte_bpe_50k.json", tokenizers))
+    two = pieces.PieceModel(_tokenizer("piece_bpe_32k.model", tokenizers))
+    return alignment.align_tokenizers(_table(spark, folder, "documents"), "doc_id", "text", one, two).withColumnRenamed("id", "doc_id")
