@@ -20,17 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.pieces import ByteTable, PieceModel, spread
+from terrace.llm.pieces import ByteTable, PieceModel, row_runs, spread
 from terrace.llm.store import stored
 
 # How the byte-level tokenizer cuts a text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters that are aligned at once, and links that are listed at once.
+# Bytes of text that are aligned at once, and links that are listed at once.
 RUN, LINKS = 1 << 20, 1 << 22
 # Id pairs that are sent to all tasks at most.
 BROADCAST_PAIRS = 1_000_000
@@ -155,18 +156,6 @@ class Aligner:
         return out | {"groups_sha256": digests, "pairs": pair, "links": links}
 
 
-def _runs(texts: list[str]) -> Iterator[list[str]]:
-    run, size = [], 0
-    for text in texts:
-        if run and size + len(text) > RUN:
-            yield run
-            run, size = [], 0
-        run.append(text)
-        size += len(text)
-    if run:
-        yield run
-
-
 MEASURES = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
@@ -180,11 +169,9 @@ def aligned_texts(df: DataFrame, text: str, one: ByteModel, two: PieceModel) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for texts in _runs(batch.column("text").to_pylist()):
-                found = sent.value.align(texts)
-                rows = batch.slice(at, len(texts))
-                at += len(texts)
+            for part in row_runs(pc.binary_length(batch.column("text")).to_numpy(), RUN):
+                rows = batch.slice(*part)
+                found = sent.value.align(rows.column("text").to_pylist())
                 offsets = pa.array(np.append(0, np.cumsum(found["n_pairs"])).astype(np.int32))
                 measures = {name.split()[0]: pa.array(found[name.split()[0]]) for name in MEASURES.split(", ")}
                 lists = {name: pa.ListArray.from_arrays(offsets, pa.array(found[name])) for name in ("pairs", "links")}

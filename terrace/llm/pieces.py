@@ -16,10 +16,11 @@ Characters without a piece become one piece per UTF-8 byte.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -30,7 +31,7 @@ BLANK = "▁"
 _POINTS = 0x110000  # number of Unicode code points
 _NEIGHBOURS = 1 << 22
 # Characters worked on at once, which bounds the arrays of a task.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 # Words of more characters are merged one pair at a time, as each round reads the whole word.
 LONG_WORD = 1000
 _NO_PAIR = np.iinfo(np.int32).max
@@ -274,14 +275,25 @@ class PieceModel:
 _POINT_CODES = tokens.mix(np.arange(_POINTS, dtype=np.uint64))
 
 
-def _with_column(df: DataFrame, column: str, kind: T.DataType, source: str, convert) -> DataFrame:
-    """``df`` with ``column`` made by ``convert`` from the Arrow array of ``source``; a column of that name is replaced."""
+def row_runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """``(start, number)`` of consecutive rows whose ``sizes`` add up to ``most`` or less; a larger row is alone."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(ends):
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + most, "right")))
+        yield start, end - start
+        start = end
+
+
+def _with_column(df: DataFrame, column: str, kind: T.DataType, source: str, size: Callable, convert: Callable) -> DataFrame:
+    """``df`` with ``column`` made by ``convert`` from parts of the Arrow array of ``source``, whose elements have a ``size``."""
     fields = [f for f in df.schema.fields if f.name != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = convert(batch.column(source))
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in fields), made], names=[*(f.name for f in fields), column])
+            for part in row_runs(size(batch.column(source)).fill_null(0).to_numpy(zero_copy_only=False), CHUNK):
+                rows = batch.slice(*part)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(f.name) for f in fields), convert(rows.column(source))], names=[*(f.name for f in fields), column])
 
     return df.mapInArrow(run, T.StructType([*fields, T.StructField(column, kind)]))
 
@@ -298,7 +310,7 @@ def encode_texts(df: DataFrame, text: str, column: str, model: PieceModel) -> Da
         ids, bounds = sent.value.encode(texts.to_pylist())
         return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
 
-    return _with_column(df, column, T.ArrayType(T.IntegerType()), text, encode)
+    return _with_column(df, column, T.ArrayType(T.IntegerType()), text, pc.binary_length, encode)
 
 
 def decode_ids(df: DataFrame, ids: str, column: str, model: PieceModel) -> DataFrame:
@@ -309,4 +321,4 @@ def decode_ids(df: DataFrame, ids: str, column: str, model: PieceModel) -> DataF
         bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
         return pa.array(sent.value.decode(lists.flatten().to_numpy(zero_copy_only=False), bounds), pa.string())
 
-    return _with_column(df, column, T.StringType(), ids, decode)
+    return _with_column(df, column, T.StringType(), ids, pc.list_value_length, decode)
