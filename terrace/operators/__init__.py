@@ -20,6 +20,7 @@ from terrace.operators.quality import (
     check_count_matches,
     check_not_null,
     check_primary_key,
+    column_fill,
     column_null_profile,
     null_counts,
     primary_key_violations,
@@ -49,6 +50,7 @@ __all__ = [
     "check_count_matches",
     "check_not_null",
     "check_primary_key",
+    "column_fill",
     "column_null_profile",
     "conform_to_schema",
     "decode_labels",

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 COUNT_REPORT = "expected bigint, actual bigint, passed boolean"
 
@@ -134,3 +135,22 @@ def column_null_profile(df: DataFrame, table_name: str) -> DataFrame:
             F.try_divide(F.col("nulls"), F.col("rows")).alias("null_share"),
         )
     )
+
+
+def column_fill(df: DataFrame, table_name: str) -> DataFrame:
+    """``(table_name, column_name, row_count, filled, characters)`` for every column, one scan.
+
+    ``filled`` counts values that are neither NULL nor empty text.  ``characters`` is the total length of a text
+    column in code points (0 if it has no text), and NULL for other types.
+    """
+    text = [isinstance(f.dataType, StringType) for f in df.schema.fields]
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    for i, (name, is_text) in enumerate(zip(df.columns, text, strict=True)):
+        column = F.col(f"`{name}`")
+        aggs.append(F.count_if(F.length(column) > 0 if is_text else column.isNotNull()).alias(f"filled_{i}"))
+        aggs.append((F.coalesce(F.sum(F.length(column)), F.lit(0)) if is_text else F.lit(None).cast("bigint")).alias(f"characters_{i}"))
+    rows = F.array(*(
+        F.struct(F.lit(name).alias("column_name"), F.col(f"filled_{i}").alias("filled"), F.col(f"characters_{i}").alias("characters"))
+        for i, name in enumerate(df.columns)))
+    return df.agg(*aggs).select("row_count", F.explode(rows).alias("c")).select(
+        F.lit(table_name).alias("table_name"), "c.column_name", "row_count", "c.filled", "c.characters")

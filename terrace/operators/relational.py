@@ -273,3 +273,18 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+
+def count_before(df: DataFrame, order: str, amount: Column, name: str, span: int = 10_000) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` over all rows that come before each row by the whole number ``order``.
+
+    Rows are cut into ranges of ``span`` numbers.  Each range is summed up by itself and takes over the total of the
+    earlier ones, of which there is one row per range.
+    """
+    here = Window.partitionBy("__range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumns({"__range": F.floor(F.col(order) / span), "__amount": amount})
+    ranges = rows.groupBy("__range").agg(F.sum("__amount").alias("__total"))
+    ranges = ranges.select("__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__earlier"))
+    summed = rows.withColumn("__here", F.coalesce(F.sum("__amount").over(here), F.lit(0)))
+    return summed.join(ranges, "__range").select(*df.columns, (F.col("__earlier") + F.col("__here")).alias(name))

@@ -331,3 +331,21 @@ def repeat_visitor_share(silver_arrivals: DataFrame, clusters: DataFrame) -> Dat
         _rows().alias("arrivals"), F.count_if(repeat).alias("repeat_arrivals")
     )
     return counts.withColumn("repeat_share", F.col("repeat_arrivals") / F.col("arrivals"))
+
+
+def visitors_present_daily(arrivals: DataFrame) -> DataFrame:
+    """Visitors who arrived in, left and stayed in each state, per day on which that changed.
+
+    A stay without a departure date has not ended.  Stays without an arrival date, or that end before they
+    begin, are left out.  The running total goes over daily counts, of which a state has one a day.
+    """
+    stays = arrivals.filter("arrival_date is not null and (departure_date is null or departure_date >= arrival_date)")
+    ends = F.array(
+        F.struct(F.col("arrival_date").alias("day"), F.lit(1).alias("came"), F.lit(0).alias("went")),
+        F.struct(F.col("departure_date").alias("day"), F.lit(0).alias("came"), F.lit(1).alias("went")))
+    daily = (
+        stays.select(F.upper("state").alias("state"), F.explode(ends).alias("e")).filter("e.day is not null")
+        .groupBy("state", F.col("e.day").alias("day")).agg(F.sum("e.came").alias("arrived"), F.sum("e.went").alias("departed"))
+    )
+    so_far = Window.partitionBy("state").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("present", F.sum(F.col("arrived") - F.col("departed")).over(so_far))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.operators.relational import small_or_none
@@ -105,3 +105,24 @@ def temperature_trend_fit(temperatures: DataFrame) -> DataFrame:
     return fit.filter(F.col("__var_t") > 0).select(
         "country", "readings", (F.col("__slope") * 100).alias("slope_per_century"), "intercept", "r2"
     )
+
+
+def _name_key(name: str) -> Column:
+    """A country name without case, ``INVALID`` prefix, text in brackets and needless blanks."""
+    bare = F.regexp_replace(F.trim(F.upper(name)), "^INVALID[:,]", "")
+    return F.trim(F.regexp_replace(F.regexp_replace(bare, r"\([^)]*\)", ""), " +", " "))
+
+
+def country_name_crosswalk(labels: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Country codes beside the temperature series of the same country, with the names as stored on both sides.
+
+    ``labels`` has ``format, code, label``; ``temperatures`` a column ``Country``.  Names match when their keys are equal and not
+    empty.  What matches nothing gets a row of its own with the other side NULL.
+    """
+    codes = labels.filter("format = 'country'").select(F.trim("code").alias("code"), "label").distinct()
+    series = temperatures.select(F.col("Country").alias("temperature_country")).distinct()
+    codes = codes.withColumn("code_key", _name_key("label"))
+    series = series.withColumn("series_key", _name_key("temperature_country"))
+    matched = F.nullif("code_key", F.lit("")) == F.col("series_key")
+    return codes.join(series, matched, "full").select(
+        "code", "label", "temperature_country", F.coalesce("code_key", "series_key").alias("match_key"))

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators.columns import snake_case_columns
-from terrace.operators.quality import CheckFailed, check_count_matches, null_counts, primary_key_violations
+from terrace.operators.quality import CheckFailed, check_count_matches, column_fill, null_counts, primary_key_violations
+from terrace.operators.relational import union_batches
 from terrace.plans import gold, silver
-from terrace.sources.catalog import Layers, publish_snapshot, quote, write_checked, write_table
+from terrace.sources.catalog import Layers, publish_snapshot, quote, write_checked
+from terrace.sources.files import SourceFiles
 
 log = logging.getLogger(__name__)
 
@@ -120,6 +122,13 @@ def run_together(steps: Sequence[Callable[[], object]]) -> list:
 # ---- bronze --------------------------------------------------------------------
 
 
+def with_bronze_names(source: DataFrame, table: str) -> DataFrame:
+    """A source's rows under the column names of its bronze table."""
+    if table == "global_temperatures":
+        return silver.bronze_temperature_names(source)
+    return snake_case_columns(source) if table == "demographics" else source
+
+
 def bronze_ingest(
     spark: SparkSession, sources: Mapping[str, DataFrame], layers: Layers, tables: Sequence[str] = tuple(BRONZE_SOURCES)
 ) -> DataFrame:
@@ -134,17 +143,23 @@ def bronze_ingest(
     layers.create(spark)
 
     def land(table: str, source: str):
-        frame = sources[source]
-        if table == "global_temperatures":
-            frame = silver.bronze_temperature_names(frame)
-        elif table == "demographics":
-            frame = snake_case_columns(frame)
-        return table, _write_counted(frame, layers.table("bronze", table))
+        return table, _write_counted(with_bronze_names(sources[source], table), layers.table("bronze", table))
 
     rows = run_together([lambda t=t: land(t, BRONZE_SOURCES[t]) for t in tables])
     return spark.createDataFrame(rows, REPORT)
 
 
+def source_files_to_bronze(spark: SparkSession, files: Mapping[str, SourceFiles], layers: Layers) -> DataFrame:
+    """Land source files of mixed formats in bronze in one run, and report how full each column is.
+
+    ``files`` maps each bronze table of :data:`BRONZE_SOURCES` to its files.  Values arrive as the files
+    have them; a table whose row count differs from what was read fails the run.  Returns
+    ``table_name, column_name, row_count, filled, characters`` (see :func:`terrace.operators.quality.column_fill`).
+    """
+    bronze_ingest(spark, {BRONZE_SOURCES[t]: f.read(spark) for t, f in files.items()}, layers, list(files))
+    return union_batches([column_fill(layers.read(spark, "bronze", t), t) for t in files])
+
+
 def port_dimension(spark: SparkSession, port_codes: DataFrame, layers: Layers) -> DataFrame:
     """Land the port lookup in bronze with blank states as NULL; check its count."""
     layers.create(spark)

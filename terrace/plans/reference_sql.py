@@ -530,6 +530,77 @@ SELECT t.port_code, CAST(t.total AS BIGINT) AS arrivals, t.months_active, p.peak
        p.peak_arrivals / t.total AS peak_share
 FROM t JOIN p USING (port_code)"""
 
+ADMISSION_VERSION_HISTORY_SQL = f"""
+WITH versions AS (SELECT DISTINCT * FROM arrivals),
+dated AS (SELECT *, {_compact('dtadfile', '%Y%m%d')} AS valid_from FROM versions)
+SELECT *, valid_to IS NULL AS is_current FROM (
+  SELECT d.*, (
+    SELECT min(o.valid_from) FROM dated o
+    WHERE o.cicid = d.cicid AND o.valid_from > coalesce(d.valid_from, DATE '0001-01-01')) AS valid_to
+  FROM dated d)"""
+
+VISITORS_PRESENT_DAILY_SQL = f"""
+WITH {silver_arrivals_cte(['state', 'arrival_date', 'departure_date'])},
+stays AS (
+  SELECT upper(state) AS state, arrival_date AS b, departure_date AS e FROM silver
+  WHERE arrival_date IS NOT NULL AND (departure_date IS NULL OR departure_date >= arrival_date)),
+days AS (SELECT state, b AS day FROM stays UNION SELECT state, e FROM stays WHERE e IS NOT NULL),
+came AS (SELECT state, b AS day, count(*) AS n FROM stays GROUP BY 1, 2),
+went AS (SELECT state, e AS day, count(*) AS n FROM stays WHERE e IS NOT NULL GROUP BY 1, 2),
+daily AS (
+  SELECT d.state, d.day, coalesce(c.n, 0) AS arrived, coalesce(w.n, 0) AS departed
+  FROM days d
+  LEFT JOIN came c ON c.state IS NOT DISTINCT FROM d.state AND c.day = d.day
+  LEFT JOIN went w ON w.state IS NOT DISTINCT FROM d.state AND w.day = d.day)
+SELECT state, day, arrived, departed, CAST(sum(arrived - departed) OVER (PARTITION BY state ORDER BY day) AS BIGINT) AS present
+FROM daily"""
+
+_NAME_KEY = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(trim(upper({0})), '^INVALID[:,]', ''), "
+    "'\\([^)]*\\)', '', 'g'), ' +', ' ', 'g'))"
+)
+COUNTRY_NAME_CROSSWALK_SQL = f"""
+WITH codes AS (
+  SELECT DISTINCT trim(code) AS code, label, {_NAME_KEY.format('label')} AS k FROM code_labels WHERE format = 'country'),
+series AS (SELECT DISTINCT Country AS name, {_NAME_KEY.format('Country')} AS k FROM land_temperatures)
+SELECT code, label, name AS temperature_country, coalesce(c.k, s.k) AS match_key
+FROM codes c FULL JOIN series s ON c.k = s.k AND c.k <> ''"""
+
+
+def _loss(table: str, column: str, source: str, raw: str, converted: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count({raw}) AS filled, "
+        f"count(*) FILTER ({raw} IS NOT NULL AND {converted} IS NULL) AS lost, lost / nullif(filled, 0) AS lost_share FROM {source}"
+    )
+
+
+def _coordinate(item: int) -> str:
+    return f"TRY_CAST(trim(split_part(coordinates, ',', {item})) AS DECIMAL(38,18))"
+
+
+_ARRIVAL_CONVERSIONS = {
+    "cicid": ("cicid", _int("cicid")), "year": ("i94yr", _int("i94yr")), "month": ("i94mon", _int("i94mon")),
+    "arrival_date": ("arrdate", _sas("arrdate")), "departure_date": ("depdate", _sas("depdate")), "age_in_years": ("i94bir", _int("i94bir")),
+    "date_added_to_files": ("dtadfile", _compact("dtadfile", "%Y%m%d")), "birth_year": ("biryear", _int("biryear")),
+    "admitted_until": ("dtaddto", _compact("dtaddto", "%Y%m%d", "%m%d%Y")), "admnum": ("admnum", _int("admnum", "BIGINT")),
+}
+_WHOLE_MEASURES = ("male_population", "female_population", "total_population", "number_of_veterans", "foreign_born")
+SILVER_VALUE_LOSS_SQL = " UNION ALL ".join([
+    *(_loss("immigration", column, "arrivals", raw, converted) for column, (raw, converted) in _ARRIVAL_CONVERSIONS.items()),
+    *(_loss("demographics", m, "city_demographics", m, _text_int(m)) for m in _WHOLE_MEASURES),
+    _loss("demographics", "median_age", "city_demographics", "median_age", "TRY_CAST(trim(median_age) AS DECIMAL(3,1))"),
+    _loss("demographics", "average_household_size", "city_demographics", "average_household_size", "TRY_CAST(trim(average_household_size) AS DECIMAL(3,2))"),
+    _loss("racial_demographics", "count", "city_demographics", '"count"', _text_int('"count"')),
+    _loss("airport_codes", "elevation_ft", "airport_codes", "elevation_ft", _text_int("elevation_ft")),
+    _loss("airport_codes", "latitude", "airport_codes", "coordinates", _coordinate(1)),
+    _loss("airport_codes", "longitude", "airport_codes", "coordinates", _coordinate(2)),
+    _loss("global_temperatures", "record_date", "land_temperatures", "dt", "TRY_CAST(try_strptime(dt, '%Y-%m-%d') AS DATE)"),
+    _loss("global_temperatures", "average_temperature", "land_temperatures", "AverageTemperature", "TRY_CAST(trim(AverageTemperature) AS DECIMAL(5,3))"),
+    _loss("global_temperatures", "average_temperature_uncertainty", "land_temperatures", "AverageTemperatureUncertainty",
+          "TRY_CAST(trim(AverageTemperatureUncertainty) AS DECIMAL(4,3))"),
+])
+
+
 ORACLE_SQL = {
     "arrivals_by_address_state": ARRIVALS_BY_ADDRESS_STATE_SQL,
     "port_season_profile": PORT_SEASON_PROFILE_SQL,
@@ -591,4 +662,8 @@ ORACLE_SQL = {
     "month_of": MONTH_OF_SQL,
     "check_primary_key": CHECK_PRIMARY_KEY_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
+    "admission_version_history": ADMISSION_VERSION_HISTORY_SQL,
+    "visitors_present_daily": VISITORS_PRESENT_DAILY_SQL,
+    "country_name_crosswalk": COUNTRY_NAME_CROSSWALK_SQL,
+    "silver_value_loss": SILVER_VALUE_LOSS_SQL,
 }

@@ -22,7 +22,7 @@ from terrace.functions import dates
 from terrace.operators import graph, learn, sketches
 from terrace.operators.decode import label_lookup
 from terrace.operators.relational import small_or_none
-from terrace.plans import analyst, climate, gold, jobs, places, silver
+from terrace.plans import analyst, climate, forecast, gold, history, jobs, places, silver, value_loss
 from terrace.plans import arrival_reports as reports
 from terrace.sources import codebook, sinks
 from terrace.sources.catalog import Layers, quote
@@ -761,3 +761,32 @@ def repeat_visitor_share(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_arrivals(spark, folder, ["residency_country", "admnum", "insnum"])
     clusters = graph.connected_components(s.select("cicid", "admnum", "insnum"), "cicid", ["admnum", "insnum"])
     return reports.repeat_visitor_share(s, clusters.withColumnRenamed("component_size", "cluster_size"))
+
+
+def visitors_present_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors present in each state at the end of every day on which that changed."""
+    return reports.visitors_present_daily(silver_arrivals(spark, folder, ["state", "arrival_date", "departure_date"]))
+
+
+def port_arrivals_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each port's daily arrivals forecast for the last four weeks of the data from the days before them."""
+    return forecast.port_arrivals_forecast(gold_arrivals(spark, folder, ["arrival_date"]))
+
+
+# ---- record history and checks of what silver loses -------------------------------
+
+
+def admission_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every raw admission record with the period in which it was valid."""
+    return history.admission_versions(_raw(spark, folder, "arrivals"))
+
+
+def silver_value_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Source values per silver column that silver cannot read."""
+    tables = ("arrivals", "city_demographics", "airport_codes", "land_temperatures")
+    return value_loss.silver_value_loss(*(_raw(spark, folder, t) for t in tables))
+
+
+def country_name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Country codes matched to temperature series by name, with what stays unmatched on either side."""
+    return climate.country_name_crosswalk(_raw(spark, folder, "code_labels"), _raw(spark, folder, "land_temperatures"))

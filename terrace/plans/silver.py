@@ -8,6 +8,7 @@ answer and prunes every column the answer does not need.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,14 @@ SILVER_IMMIGRATION = tuple(out for out, _ in IMMIGRATION_COLUMNS)
 CODE_FORMATS = {"i94cit": "country", "i94res": "country", "i94mode": "mode", "i94visa": "visa", "i94addr": "state"}
 NUMERIC_CODES = ("i94cit", "i94res", "i94mode", "i94visa")
 INT_COLUMNS = {"i94yr": "int", "i94mon": "int", "i94bir": "int", "biryear": "int", "admnum": "bigint"}
+ARRIVAL_DATES = {
+    "arrdate": sas_date,
+    "depdate": sas_date,
+    "dtadfile": compact_date,
+    "dtaddto": partial(compact_date, layouts=COMPACT_LAYOUTS),
+}
+# Raw columns that silver stores in another type.
+RETYPED_ARRIVALS = ("cicid", *INT_COLUMNS, *ARRIVAL_DATES)
 
 
 def file_date(arrivals: DataFrame) -> F.Column:
@@ -80,16 +89,21 @@ def keyed_arrivals(arrivals: DataFrame, raw_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _converted_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Arrival columns cast and their dates converted in place; columns that ``arrivals`` lacks are skipped."""
+    typed = cast_columns(arrivals, INT_COLUMNS)
+    return typed.withColumns({c: convert(c) for c, convert in ARRIVAL_DATES.items() if c in arrivals.columns})
+
+
+def retyped_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Raw arrivals with all retyped columns converted and named as in silver, one row per input row."""
+    keyed = arrivals.withColumn("cicid", to_int("cicid", DoubleType()))
+    return rename_columns(_converted_arrivals(keyed), IMMIGRATION_RENAMES)
+
+
 def typed_arrivals(one_per_key: DataFrame, labels: DataFrame, raw_cols: Sequence[str]) -> DataFrame:
     """Cast, convert dates, decode codes and rename: raw columns -> silver columns."""
-    typed = cast_columns(one_per_key.drop("__filed"), INT_COLUMNS)
-    conversions = {
-        "arrdate": sas_date("arrdate"),
-        "depdate": sas_date("depdate"),
-        "dtadfile": compact_date("dtadfile"),
-        "dtaddto": compact_date("dtaddto", COMPACT_LAYOUTS),
-    }
-    typed = typed.withColumns({c: e for c, e in conversions.items() if c in raw_cols})
+    typed = _converted_arrivals(one_per_key.drop("__filed"))
     codes = {c: f for c, f in CODE_FORMATS.items() if c in raw_cols}
     if codes:
         typed = decode_labels(typed, labels, codes, numeric=NUMERIC_CODES)
@@ -173,6 +187,12 @@ AIRPORT_COLUMNS = (
 )
 
 
+def typed_airports(bronze: DataFrame, coordinate_names: Sequence[str] = ("latitude", "longitude")) -> DataFrame:
+    """Airports with numeric elevation and the coordinate text split in two doubles, all other columns kept."""
+    lat, lon = split_to_numbers("coordinates", ",", 2, 38, 18)
+    return cast_columns(bronze, {"elevation_ft": "int"}).withColumns({coordinate_names[0]: lat, coordinate_names[1]: lon})
+
+
 def airports(bronze: DataFrame, coordinate_names: Sequence[str] = ("latitude", "longitude")) -> DataFrame:
     """Airports with numeric elevation and the coordinate text split in two doubles.
 
@@ -180,11 +200,7 @@ def airports(bronze: DataFrame, coordinate_names: Sequence[str] = ("latitude", "
     default (``coordinate_names`` swaps them); each is read as
     decimal(38,18) (at most 18 decimals, rounding half up), then as double.
     """
-    lat, lon = split_to_numbers("coordinates", ",", 2, 38, 18)
-    out = cast_columns(bronze, {"elevation_ft": "int"}).withColumns(
-        {coordinate_names[0]: lat, coordinate_names[1]: lon}
-    )
-    return out.drop("coordinates").select(*AIRPORT_COLUMNS)
+    return typed_airports(bronze, coordinate_names).select(*AIRPORT_COLUMNS)
 
 
 TEMPERATURE_COLUMNS = ("record_date", "average_temperature", "average_temperature_uncertainty", "country")
@@ -195,6 +211,15 @@ def bronze_temperature_names(raw: DataFrame) -> DataFrame:
     return raw.toDF(*[c.lower() for c in raw.columns])
 
 
+def typed_temperatures(bronze: DataFrame, precision: int = 5, uncertainty_precision: int = 4) -> DataFrame:
+    """Monthly readings as dates and decimals beside the source's columns; what can't be read is NULL."""
+    return bronze.withColumns({
+        "record_date": iso_date("dt"),
+        "average_temperature": to_decimal("averagetemperature", precision, 3),
+        "average_temperature_uncertainty": to_decimal("averagetemperatureuncertainty", uncertainty_precision, 3),
+    })
+
+
 def temperatures(bronze: DataFrame, precision: int = 5, uncertainty_precision: int = 4) -> DataFrame:
     """Typed monthly readings; rows whose reading or uncertainty is NULL are dropped.
 
@@ -202,14 +227,7 @@ def temperatures(bronze: DataFrame, precision: int = 5, uncertainty_precision: i
     up, so an uncertainty that rounds to 10 or more does not fit, becomes
     NULL and loses its row.  The decimals are stored as doubles.
     """
-    typed = bronze.select(
-        iso_date("dt").alias("record_date"),
-        to_decimal("averagetemperature", precision, 3).alias("average_temperature"),
-        to_decimal("averagetemperatureuncertainty", uncertainty_precision, 3).alias(
-            "average_temperature_uncertainty"
-        ),
-        F.col("country"),
-    )
+    typed = typed_temperatures(bronze, precision, uncertainty_precision)
     kept = drop_null_rows(typed, ["average_temperature", "average_temperature_uncertainty"])
     return kept.select(
         "record_date",

@@ -10,21 +10,20 @@ from terrace.sources.catalog import (
     write_table,
 )
 from terrace.sources.codebook import (
-    codebook_text,
     codebook_to_lookup,
     lookup_from_lines,
     port_lookup_from_codebook,
     read_codebook_file,
     split_port_labels,
 )
-from terrace.sources.files import RAW_TABLES, count_rows_by_file, raw_table, read_file, scan_csv, scan_parquet_dir
+from terrace.sources.files import RAW_TABLES, SourceFiles, count_rows_by_file, raw_table, read_file, scan_csv, scan_parquet_dir
 from terrace.sources.jdbc import scan_jdbc, with_row_id, write_jdbc
 from terrace.sources.sinks import materialize_view, seed_lookup, sink_append, sink_overwrite
 
 __all__ = [
     "Layers",
     "RAW_TABLES",
-    "codebook_text",
+    "SourceFiles",
     "codebook_to_lookup",
     "count_rows_by_file",
     "lookup_from_lines",

@@ -91,8 +91,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop the table or view ``name`` if it exists (Spark removes a managed table's files)."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    spark.sql(f"DROP VIEW IF EXISTS {quote(name)}")
+    spark.sql(f"DROP {'VIEW' if is_view(spark, name) else 'TABLE'} IF EXISTS {quote(name)}")
 
 
 def restore_interrupted(spark: SparkSession, name: str) -> None:
@@ -139,7 +138,7 @@ def write_checked(
         drop_table(spark, staging)
         raise
     if table_exists(spark, name):
-        if _is_view(spark, name):
+        if is_view(spark, name):
             drop_table(spark, name)
         else:
             spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(previous)}")
@@ -183,7 +182,7 @@ def publish_snapshot(
         raise
     replaced = ""
     if table_exists(spark, name):
-        if _is_view(spark, name):
+        if is_view(spark, name):
             replaced = _view_text(spark, name)
         else:
             drop_table(spark, name)
@@ -202,7 +201,8 @@ def _view_text(spark: SparkSession, name: str) -> str:
     return described.filter("col_name = 'View Text'").first()["data_type"]
 
 
-def _is_view(spark: SparkSession, name: str) -> bool:
+def is_view(spark: SparkSession, name: str) -> bool:
+    """True when ``name`` is a view, false for a table or nothing."""
     namespace, _, table = name.rpartition(".")
     for t in spark.catalog.listTables(namespace or None):
         if t.name == table:

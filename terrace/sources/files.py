@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +28,9 @@ def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def scan_csv(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str | Sequence[str], delimiter: str = ",", options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read delimited text with a header into all-string columns.
 
     No type inference; an empty field is NULL; values keep their blanks and
@@ -38,28 +46,48 @@ def scan_csv(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
         .option("encoding", "UTF-8")
         .option("escape", '"')
         .option("multiLine", False)
+        .options(**(options or {}))
         .load(path)
     )
 
 
-FILE_FORMATS = ("csv", "parquet", "json")
-
-
-def read_file(spark: SparkSession, path: str, file_format: str, delimiter: str = ",") -> DataFrame:
-    """Read a file or folder in a named format.
+def read_file(
+    spark: SparkSession, path: str | Sequence[str], file_format: str, delimiter: str = ",", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a file, a folder or several of them in the format that the caller names.
 
-    ``csv`` reads a header and all-string columns (see :func:`scan_csv`),
-    ``parquet`` keeps the stored schema, ``json`` reads one object per line.
+    ``csv`` reads a header and all-string columns (see :func:`scan_csv`).  Every other name goes to the
+    engine, which knows parquet, orc, json, text and more, whatever the case; ``options`` are passed on.
     An unknown format is a ``ValueError``.
     """
-    fmt = file_format.lower()
-    if fmt == "csv":
-        return scan_csv(spark, path, delimiter)
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    if fmt == "json":
-        return spark.read.json(path)
-    raise ValueError(f"unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
+    paths = path if isinstance(path, str) else list(path)
+    if file_format.lower() == "csv":
+        return scan_csv(spark, paths, delimiter, options)
+    try:
+        return spark.read.format(file_format).options(**(options or {})).load(paths)
+    except (PySparkException, Py4JJavaError) as error:
+        if "DATA_SOURCE_NOT_FOUND" in str(error):
+            raise ValueError(f"unknown file format {file_format!r}") from error
+        raise
+
+
+@dataclass(frozen=True)
+class SourceFiles:
+    """Files of one kind that lie directly in a folder, or a single file."""
+
+    path: str
+    file_format: str
+    delimiter: str = ","
+    pattern: str = "*"
+
+    def found(self, spark: SparkSession) -> DataFrame:
+        """One row ``path`` per file.  Files are listed by Spark and not opened."""
+        return spark.read.format("binaryFile").option("pathGlobFilter", self.pattern).load(self.path).select("path")
+
+    def read(self, spark: SparkSession, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all files, or only of those in ``paths``."""
+        chosen = self.path if paths is None else [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
+        return read_file(spark, chosen, self.file_format, self.delimiter, {"pathGlobFilter": self.pattern})
 
 
 def scan_parquet_dir(spark: SparkSession, directory: str) -> DataFrame:

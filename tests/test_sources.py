@@ -205,7 +205,7 @@ def test_read_file_by_format(spark, tmp_path):
     spark.range(2).write.parquet(pq)
     assert read_file(spark, pq, "parquet").count() == 2
     with pytest.raises(ValueError):
-        read_file(spark, pq, "xml")
+        read_file(spark, pq, "no such format")
 
 
 def test_codebook_file_matches_codebook_lines(spark, tables, tmp_path):
