@@ -14,7 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.store import stored
+from terrace.llm.store import discard, stored
+
+# Members of a tile's largest group that the nodes outside it are compared with first.
+MEMBERS = 4
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -49,40 +52,59 @@ def connected(links: DataFrame) -> DataFrame:
         if found == state or found[0] == 0:
             break
         state = found
-        current = stored(_star(_star(current, larger=True), larger=False))
+        last, current = current, stored(_star(_star(current, larger=True), larger=False))
+        discard(last)
     roots = current.select(b.alias("node"), b.alias("group")).distinct()
     return current.select(a.alias("node"), b.alias("group")).unionByName(roots)
 
 
+def meeting(tiles: DataFrame) -> DataFrame:
+    """The rows of ``tiles`` ``(tile, node, band)`` whose tile holds several nodes, with its smallest node as ``hub``."""
+    tiles = tiles.repartition("tile")  # once, for both the groups and the join
+    hubs = tiles.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("members")).filter("members > 1")
+    return stored(tiles.join(hubs, "tile").select("tile", "node", "band", "hub", (F.col("members") > 2).alias("more")))
+
+
 def linked_groups(
-    tiles: DataFrame, similar: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column], Column] | None = None
+    shared: DataFrame, signs: DataFrame, similar: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """``(node, group)`` of the nodes that links connect, where only nodes of one tile can be linked.
 
-    ``tiles`` has rows ``(tile, node, band)``, where nodes of bands that aren't neighbours can't be linked; ``similar`` takes pairs ``(a, b)`` and returns the linked ones.
-    Each node of a tile is first compared with the tile's smallest node.  In tiles that
-    this leaves in several groups, what lies outside the largest group is then compared with every
-    node of another group.  A tile of like nodes thus costs one comparison per node, not one per pair, and
-    no two groups with a link between them stay apart.
-    ``possible`` takes the column ``sign`` of two nodes and is false for pairs that can't be linked; those are never stored.
+    ``shared`` comes from :func:`meeting`; nodes of bands that aren't neighbours can't be linked.  ``similar`` takes
+    pairs ``(a, b)`` and returns the linked ones.  ``possible`` takes the column ``sign`` of two nodes, from ``signs``
+    ``(node, sign)``, and is false for pairs that can't be linked; those are never stored.
+
+    A node is first compared with the smallest node of each of its tiles.  In tiles that this leaves in several groups, what lies
+    outside the largest group is compared with some members of that group, and what is still outside then with every node of another group.  A tile of like nodes
+    thus costs a few comparisons per node, not one per pair, and no two groups with a link between them stay apart.
     """
-    sign = ["sign"] if possible else []
-    hubs = tiles.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    shared = stored(tiles.join(hubs, "tile").select("tile", "node", "band", "hub", *sign, (F.col("members") > 2).alias("more")))
     first = shared.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     found = connected(similar(first))
-    placed = shared.filter("more").join(found, "node", "left").select(
-        "tile", "node", "band", "hub", *sign, F.coalesce("group", "node").alias("group"))
-    parts = placed.groupBy("tile", "group").agg(F.count("*").alias("size"))
-    main = parts.groupBy("tile").agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.count("*").alias("groups"))
-    open_tiles = stored(placed.filter("node <> hub").join(main.filter("groups > 1"), "tile"))
-    outside = open_tiles.filter("group <> main").select(
-        "tile", "main", F.col("node").alias("a"), F.col("group").alias("group_a"), *(F.col(c).alias("sign_a") for c in sign),
+
+    def open_tiles(rows: DataFrame) -> DataFrame:
+        """Tiles that hold several groups, with the largest of them as ``main``."""
+        placed = rows.join(found, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        parts = placed.groupBy("tile", "group").agg(F.count("*").alias("size"))
+        main = parts.groupBy("tile").agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.count("*").alias("groups"))
+        return placed.join(main.filter("groups > 1").drop("groups"), "tile")
+
+    def joined(links: DataFrame) -> DataFrame:
+        return connected(found.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(links))
+
+    rest = stored(open_tiles(shared.filter("more").drop("more")))
+    # The same members in every tile, so that a pair from many tiles is one pair.
+    members = rest.filter("group = main").groupBy("tile").agg(
+        F.array_distinct(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(MEMBERS)))).alias("b"))
+    pairs = rest.filter("group <> main").select("tile", F.col("node").alias("a")).join(members, "tile")
+    found = joined(similar(pairs.select("a", F.explode("b").alias("b")).distinct()))
+    before, rest = rest, stored(open_tiles(rest.drop("group", "main")).join(signs, "node"))
+    discard(before)
+    outside = rest.filter("group <> main").select(
+        "tile", "main", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("sign").alias("sign_a"),
         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    others = open_tiles.select("tile", "band", F.col("node").alias("b"), F.col("group").alias("group_b"), *(F.col(c).alias("sign_b") for c in sign))
-    rest = outside.join(others, ["tile", "band"]).filter("group_a <> group_b and (group_b = main or a < b)")
-    if possible:
-        rest = rest.filter(possible(F.col("sign_a"), F.col("sign_b")))
-    rest = rest.select("a", "b").distinct()
-    known = found.select(F.col("node").alias("a"), F.col("group").alias("b"))
-    return connected(known.unionByName(similar(rest)))
+    others = rest.select("tile", "band", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("sign").alias("sign_b"))
+    pairs = outside.join(others, ["tile", "band"]).filter("group_a <> group_b and (group_b = main or a < b)").filter(
+        possible(F.col("sign_a"), F.col("sign_b")))
+    groups = joined(similar(pairs.select("a", "b").distinct()))
+    discard(rest)
+    return groups

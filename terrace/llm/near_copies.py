@@ -27,14 +27,16 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm import tokens
-from terrace.llm.groups import linked_groups
+from terrace.llm.groups import linked_groups, meeting
 from terrace.llm.store import stored
 
 BITMAP_WORDS = 32
+# Parts of the shorter bitmap, and the largest sets for which it rules out pairs well enough.
+SIGN_WORDS, SMALL_SET = 8, 400
 # An n-gram is common when it stands in more than one in so many documents.  At most
 # COMMON_SHARE times the mean set size can be, which bounds what tasks are sent.
 COMMON_SHARE = 1000
@@ -123,19 +125,32 @@ def _signatures(df: DataFrame, id_column: str, text: str, gram: int, percent: in
     )
 
 
+def _apart(a: Column, b: Column, parts: int) -> Column:
+    """Bits in which two bitmaps, arrays of ``parts`` numbers, differ."""
+    return reduce(add, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(parts)])
+
+
+def _near_enough(a: Column, b: Column, percent: int) -> Column:
+    """False where the sizes or bitmaps of two sets rule out that they are similar."""
+    both = a["n"] + b["n"]
+    sizes = (100 * a["n"] >= percent * b["n"]) & (100 * b["n"] >= percent * a["n"])
+    # Sets that differ in d elements have half of what is left in common.
+    most = both - F.floor(2 * percent * both / (100 + percent))
+    full = F.coalesce(_apart(a["bits"], b["bits"], BITMAP_WORDS) <= most, F.lit(True))
+    return sizes & (_apart(a["folded"], b["folded"], SIGN_WORDS) <= most) & full
+
+
+def _sign(largest: int = 0) -> Column:
+    """Size and bitmaps of a node.  One of fewer parts, with the parity of several bits in each, does for sets of up to ``largest`` elements."""
+    folded = [reduce(Column.bitwiseXOR, [F.get("bits", F.lit(j)) for j in range(i, BITMAP_WORDS, SIGN_WORDS)]) for i in range(SIGN_WORDS)]
+    return F.struct("n", F.array(*folded).alias("folded"), F.when(F.col("n") > largest, F.col("bits")).alias("bits"))
+
+
 def _similar(df: DataFrame, text: str, gram: int, percent: int, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose sets are similar: first by bitmap, then by full intersection."""
-    one, two = (
-        nodes.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}"),
-                     F.col("text_key").alias(f"text_{k}")) for k in "ab"
-    )
-    apart = reduce(add, [F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITMAP_WORDS)])
-    # Sets of sizes n and m that differ in d elements have (n + m - d) / 2 in common.
-    near_sizes = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    within = (100 + percent) * (F.col("n_a") + F.col("n_b") - apart) >= 2 * percent * (F.col("n_a") + F.col("n_b"))
-    near = stored(
-        pairs.join(one, "a").join(two, "b").filter(near_sizes & within).select("a", "b", "text_a", "text_b")
-    )
+    one, two = (nodes.select(F.col("node").alias(k), _sign().alias(f"sign_{k}"), F.col("text_key").alias(f"text_{k}")) for k in "ab")
+    within = _near_enough(F.col("sign_a"), F.col("sign_b"), percent)
+    near = stored(pairs.join(one, "a").join(two, "b").filter(within).select("a", "b", "text_a", "text_b"))
     wanted = near.select(F.col("text_a").alias("text_key")).unionByName(near.select(F.col("text_b").alias("text_key"))).distinct()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
@@ -187,7 +202,9 @@ def near_copy_groups(df: DataFrame, id_column: str, text: str, gram: int = 5, pe
     tiles = prefixes.join(shared, "gram").select(
         "node", F.explode(F.array(band, band + 1)).alias("band"), "gram"
     ).select("node", F.lit(0).alias("band"), F.xxhash64("gram", "band").alias("tile"))
-    found = linked_groups(tiles, lambda pairs: _similar(df, text, gram, percent, pairs, nodes))
+    found = linked_groups(
+        meeting(tiles), nodes.select("node", _sign(SMALL_SET).alias("sign")), lambda pairs: _similar(df, text, gram, percent, pairs, nodes),
+        lambda a, b: _near_enough(a, b, percent))
     placed = signed.select("id", "text_key", F.col("n").alias("n_shingles"), "node").join(
         found.withColumnRenamed("group", "root"), "node", "left"
     ).withColumn("root", F.coalesce("root", "node"))
