@@ -51,9 +51,15 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their weights; ``copy`` numbers a document's copies."""
+    """Repeat or leave out documents so that the sources reach their weights.
+
+    ``copy`` numbers a document's copies; where the documents have a column of that name, it is ``copy_``, and so on.
+    """
+    name, taken = "copy", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
     mixed = mixing.mix_sources(docs, "doc_id", "text", "source")
-    return mixed.filter("copies > 0").select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return mixed.filter("copies > 0").select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(name))
 
 
 STAGES = [
