@@ -8,6 +8,7 @@ holds a large share of the arrivals never lands whole in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -349,3 +350,28 @@ def visitors_present_daily(arrivals: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("state").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("present", F.sum(F.col("arrived") - F.col("departed")).over(so_far))
+
+
+DRIFT_COLUMNS = ("i94cit", "i94res", "i94port", "i94mode", "i94addr", "i94visa", "gender", "airline", "visatype")
+
+
+def delivery_drift(arrivals: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
+    """How far the values of each monthly delivery differ from those of all deliveries before it.
+
+    ``unseen_rows`` have a value that no earlier row has.  ``drift`` is half the sum of the differences between the shares
+    that values have in the delivery and before: 0 for the same mix, 1 for no common value.
+    Rows are counted per delivery, column and value first; everything else works on those counts.
+    """
+    delivery = ["i94yr", "i94mon"]
+    values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns))
+    counts = arrivals.select(*delivery, F.explode(values).alias("v")).groupBy(*delivery, "v.column_name", "v.value").agg(F.count("*").alias("n"))
+    before = Window.orderBy(*delivery).rowsBetween(Window.unboundedPreceding, -1)
+    value_before = Window.partitionBy("column_name", "value").orderBy(*delivery).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = arrivals.groupBy(*delivery).agg(F.count("*").alias("delivery_rows"))
+    sizes = sizes.withColumn("earlier_rows", F.sum("delivery_rows").over(before)).filter("earlier_rows is not null")
+    seen = F.coalesce("seen", F.lit(0))
+    was = seen / F.col("earlier_rows")
+    # Values that the delivery lacks add the share they had before, which is all but the share of those it has.
+    drift = (F.sum(F.abs(F.col("n") / F.col("delivery_rows") - was)) + 1 - F.sum(was)) / 2
+    return counts.withColumn("seen", F.sum("n").over(value_before)).join(sizes, delivery).groupBy(*delivery, "column_name").agg(
+        F.max("delivery_rows").alias("delivery_rows"), F.sum(F.when(seen == 0, F.col("n")).otherwise(0)).alias("unseen_rows"), drift.alias("drift"))

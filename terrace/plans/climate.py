@@ -126,3 +126,25 @@ def country_name_crosswalk(labels: DataFrame, temperatures: DataFrame) -> DataFr
     matched = F.nullif("code_key", F.lit("")) == F.col("series_key")
     return codes.join(series, matched, "full").select(
         "code", "label", "temperature_country", F.coalesce("code_key", "series_key").alias("match_key"))
+
+
+def _monthly_means(temperatures: DataFrame, place: Column, name: str) -> DataFrame:
+    """``__place, month`` and the mean of all readings of that place in that calendar month, of any year."""
+    known = _dated(temperatures).select(place.alias(f"__{name}"), F.month("record_date").alias("month"), "average_temperature")
+    return known.groupBy(f"__{name}", "month").agg(F.avg("average_temperature").alias(name))
+
+
+def home_climate_gap(gold_arrivals: DataFrame, country_temperatures: DataFrame, state_temperatures: DataFrame) -> DataFrame:
+    """Per port and month, how much warmer the travellers' home countries are than the port's state.
+
+    ``state_temperatures`` has the state's code as ``country``.  ``compared`` counts the arrivals for which both sides have
+    readings.  Arrivals are counted per port, month and country first, and only those counts meet the temperatures.
+    """
+    counts = gold_arrivals.groupBy(
+        "port_code", "month", F.upper("residency_country").alias("__home"), F.col("port_state_or_country").alias("__port")).agg(F.count("*").alias("n"))
+    home = _monthly_means(country_temperatures, F.upper("country"), "home")
+    port = _monthly_means(state_temperatures, F.col("country"), "port")
+    gap = F.col("home") - F.col("port")
+    compared = F.sum(F.when(gap.isNotNull(), F.col("n")).otherwise(0))
+    return counts.join(home, ["__home", "month"], "left").join(port, ["__port", "month"], "left").groupBy("port_code", "month").agg(
+        F.sum("n").alias("arrivals"), compared.alias("compared"), F.try_divide(F.sum(gap * F.col("n")), compared).alias("mean_gap"))

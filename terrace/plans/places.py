@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.numbers import to_int
@@ -69,3 +69,21 @@ def city_foreign_born_share(demographics: DataFrame) -> DataFrame:
         ),
     )
     return ranked.select("state_code", "city", "total_population", "foreign_born", "share", "rank")
+
+
+def visitors_per_resident(gold_arrivals: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Arrivals of each city beside its population, ranked by arrivals.
+
+    Cities match by trimmed, upper-cased name and exact state.  A city that the demographics don't have keeps its row.
+    """
+    def city(name: str, state: str) -> list[Column]:
+        return [F.upper(F.trim(name)).alias("city"), F.col(state).alias("state_code")]
+
+    visits = gold_arrivals.groupBy(*city("port_city", "port_state_or_country")).agg(F.count("*").alias("arrivals"))
+    people = demographics.groupBy(*city("city", "state_code")).agg(
+        F.max(to_int("total_population")).alias("total_population"), F.max(to_int("foreign_born")).alias("foreign_born"))
+    # One row per city: few enough to be ranked in one place.
+    ranked = visits.dropna(subset=["city", "state_code"]).withColumn("visit_rank", F.rank().over(Window.orderBy(F.desc("arrivals"))))
+    return ranked.join(people, ["city", "state_code"], "left").select(
+        "city", "state_code", "arrivals", "total_population", "foreign_born",
+        F.try_divide(1000 * F.col("arrivals"), F.col("total_population")).alias("arrivals_per_1000"), "visit_rank")

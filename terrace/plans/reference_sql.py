@@ -601,6 +601,35 @@ SILVER_VALUE_LOSS_SQL = " UNION ALL ".join([
 ])
 
 
+_READINGS = (
+    "SELECT {0} AS place, month(TRY_CAST(try_strptime(dt, '%Y-%m-%d') AS DATE)) AS m, TRY_CAST(trim(AverageTemperature) AS DECIMAL(5,3)) AS t "
+    "FROM {1} WHERE t IS NOT NULL AND TRY_CAST(trim(AverageTemperatureUncertainty) AS DECIMAL(4,3)) IS NOT NULL"
+)
+HOME_CLIMATE_GAP_SQL = f"""
+WITH {gold_arrivals_cte(['month', 'residency_country'])},
+home AS (SELECT place, m, avg(CAST(t AS DOUBLE)) AS t FROM ({_READINGS.format('upper(Country)', 'land_temperatures')}) GROUP BY 1, 2),
+there AS (SELECT place, m, avg(CAST(t AS DOUBLE)) AS t FROM ({_READINGS.format('StateCode', 'state_temperatures')}) GROUP BY 1, 2)
+SELECT port_code, month, count(*) AS arrivals, count(h.t - x.t) AS compared, avg(h.t - x.t) AS mean_gap
+FROM gold a LEFT JOIN home h ON h.place = upper(a.residency_country) AND h.m = a.month
+LEFT JOIN there x ON x.place = a.port_state_or_country AND x.m = a.month
+GROUP BY 1, 2"""
+
+DELIVERY_DRIFT_REPORT_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT i94yr, i94mon, coalesce(i94cit::VARCHAR, '~') AS i94cit, coalesce(i94res::VARCHAR, '~') AS i94res, coalesce(i94port, '~') AS i94port,
+    coalesce(i94mode::VARCHAR, '~') AS i94mode, coalesce(i94addr, '~') AS i94addr, coalesce(i94visa::VARCHAR, '~') AS i94visa,
+    coalesce(gender, '~') AS gender, coalesce(airline, '~') AS airline, coalesce(visatype, '~') AS visatype FROM arrivals)
+  ON i94cit, i94res, i94port, i94mode, i94addr, i94visa, gender, airline, visatype INTO NAME column_name VALUE v),
+deliveries AS (SELECT DISTINCT i94yr AS y, i94mon AS m FROM arrivals),
+both_sides AS (
+  SELECT d.y, d.m, l.column_name, l.v,
+    count(*) FILTER (l.i94yr = d.y AND l.i94mon = d.m) AS n, count(*) FILTER ((l.i94yr, l.i94mon) < (d.y, d.m)) AS e
+  FROM deliveries d JOIN long l ON (l.i94yr, l.i94mon) <= (d.y, d.m) GROUP BY ALL),
+totals AS (SELECT y, m, column_name, sum(n) AS tn, sum(e) AS te FROM both_sides GROUP BY ALL)
+SELECT y, m, column_name, CAST(any_value(tn) AS BIGINT), CAST(coalesce(sum(n) FILTER (e = 0), 0) AS BIGINT), sum(abs(n / tn - e / te)) / 2
+FROM both_sides JOIN totals USING (y, m, column_name) WHERE te > 0 GROUP BY 1, 2, 3"""
+
+
 ORACLE_SQL = {
     "arrivals_by_address_state": ARRIVALS_BY_ADDRESS_STATE_SQL,
     "port_season_profile": PORT_SEASON_PROFILE_SQL,
@@ -666,4 +695,5 @@ ORACLE_SQL = {
     "visitors_present_daily": VISITORS_PRESENT_DAILY_SQL,
     "country_name_crosswalk": COUNTRY_NAME_CROSSWALK_SQL,
     "silver_value_loss": SILVER_VALUE_LOSS_SQL,
+    "delivery_drift_report": DELIVERY_DRIFT_REPORT_SQL,
 }

@@ -790,3 +790,29 @@ def silver_value_loss(spark: SparkSession, folder: str) -> DataFrame:
 def country_name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Country codes matched to temperature series by name, with what stays unmatched on either side."""
     return climate.country_name_crosswalk(_raw(spark, folder, "code_labels"), _raw(spark, folder, "land_temperatures"))
+
+
+# ---- arrivals beside reference data --------------------------------------------------
+
+
+def home_climate_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warmer the travellers' home countries are than the port's state, per port and month."""
+    states = _raw(spark, folder, "state_temperatures").withColumnRenamed("StateCode", "Country")
+    return climate.home_climate_gap(
+        gold_arrivals(spark, folder, ["month", "residency_country"]), silver_temperatures(spark, folder),
+        silver.temperatures(silver.bronze_temperature_names(states)))
+
+
+def visitors_per_resident(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals per thousand residents of every port city."""
+    return places.visitors_per_resident(gold_arrivals(spark, folder, []), _raw(spark, folder, "port_city_demographics"))
+
+
+def lookup_codebook_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes and labels on which the lookup tables and the codebook differ."""
+    return codebook.lookup_differences(codebook_to_lookup(spark, folder), _raw(spark, folder, "code_labels"), _raw(spark, folder, "port_codes"))
+
+
+def delivery_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """New values and shifts in the mix of every monthly delivery of arrivals."""
+    return reports.delivery_drift(_raw(spark, folder, "arrivals"))

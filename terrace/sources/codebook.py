@@ -12,7 +12,7 @@ lines of one block are put together, to find its entries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.text import blank_to_null, split_place_label
@@ -116,3 +116,30 @@ def port_lookup_from_codebook(lookup: DataFrame, port_format: str = "port") -> D
         "city",
         blank_to_null("state").alias("state"),
     )
+
+
+def lookup_differences(entries: DataFrame, labels: DataFrame, ports: DataFrame) -> DataFrame:
+    """Codes and labels that only the codebook or only the lookup tables have.
+
+    ``entries`` are those of the codebook; ``labels`` has ``format, code, label`` and ``ports`` is the port lookup, whose label
+    is the city, a comma and the state.  ``code_known`` tells whether the other side has the code under another label.
+    """
+    def trimmed(column: str) -> Column:
+        return F.trim(F.col(column), F.lit(BLANKS))
+
+    def of_ports(rows: DataFrame) -> DataFrame:
+        state = F.nullif(trimmed("state"), F.lit(""))
+        return rows.select(F.lit("port").alias("format"), trimmed("i94_port_code").alias("code"), F.concat_ws(", ", trimmed("city"), state).alias("label"))
+
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.select("format", trimmed("code").alias("code"), trimmed("label").alias("label"))
+
+    book = others(entries.filter("format <> 'port'")).unionByName(of_ports(port_lookup_from_codebook(entries))).distinct()
+    tables = others(labels).unionByName(of_ports(ports)).distinct()
+
+    def only_in(one: DataFrame, two: DataFrame, name: str) -> DataFrame:
+        codes = two.select("format", "code", F.lit(True).alias("known")).distinct()
+        return one.join(two, ["format", "code", "label"], "left_anti").join(codes, ["format", "code"], "left").select(
+            "format", "code", "label", F.lit(name).alias("found_in"), F.coalesce("known", F.lit(False)).alias("code_known"))
+
+    return only_in(book, tables, "codebook").unionByName(only_in(tables, book, "lookup"))

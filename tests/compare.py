@@ -18,6 +18,8 @@ RAW = (
     "city_demographics",
     "airport_codes",
     "land_temperatures",
+    "state_temperatures",
+    "port_city_demographics",
 )
 
 
