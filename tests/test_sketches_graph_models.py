@@ -8,8 +8,9 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from terrace.operators.graph import connected_components
+from terrace.operators.graph import connected_components, link_components
 from terrace.plans import runs
+from terrace.session import materialize
 
 
 def test_distinct_admissions_within_tolerance(spark, tables):
@@ -113,6 +114,18 @@ def test_connected_components_on_chains_and_hubs(spark):
     assert got == {node: (root, sizes[root]) for node, root in brute.items()}
 
 
+def test_long_chains_take_few_rounds(spark):
+    """A chain of 1,000 records, in an order that hides it."""
+    rows = [((i * 617) % 1000, f"k{i // 2}", f"l{(i + 1) // 2}") for i in range(1000)]
+    rounds = []
+    links = spark.createDataFrame([(rows[i][0], rows[i + 1][0]) for i in range(999)], "a int, b int")
+    found = link_components(links, lambda table: rounds.append(1) or materialize(table))
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1000)}
+    assert len(rounds) <= 15
+    df = spark.createDataFrame(rows, "id int, k string, l string")
+    assert {tuple(r) for r in connected_components(df, "id", ["k", "l"]).collect()} == {(i, 0, 1000) for i in range(1000)}
+
+
 def test_repeat_visitor_links_matches_brute_force(spark, tables):
     got = {r[0]: (r[1], r[2]) for r in runs.repeat_visitor_links(spark, tables).collect()}
     rows = [
