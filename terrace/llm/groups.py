@@ -1,11 +1,4 @@
-"""Connected groups of a link table, in few rounds and without gathering a group.
-
-Rounds alternate two steps over the links.  In the first, every node hands its
-larger neighbours to its smallest neighbour; in the second it hands over the
-smaller ones.  Chains shrink by a constant factor each round, so the number of rounds grows
-with the logarithm of the longest chain, and the table never grows.  In the
-end every node is linked to the smallest node of its group.
-"""
+"""Groups of nodes that links connect, where most pairs needn't be compared to find them."""
 
 from __future__ import annotations
 
@@ -15,47 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.store import discard, stored
+from terrace.operators.graph import link_components
 
 # Members of a tile's largest group that the nodes outside it are compared with first.
 MEMBERS = 4
 
 
-def _star(links: DataFrame, larger: bool) -> DataFrame:
-    """One step over ``(a, b)`` with ``a > b``."""
-    u, v = F.col("u"), F.col("v")
-    both = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
-    if larger:
-        both = both.unionByName(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    if larger:
-        moved = both.filter(v > u).join(least, "u").select(v.alias("a"), F.col("m").alias("b"))
-    else:
-        moved = both.join(least, "u").select(v.alias("a"), F.col("m").alias("b")).unionByName(
-            least.select(u.alias("a"), F.col("m").alias("b"))
-        )
-    return moved.filter("a <> b").distinct()
-
-
 def connected(links: DataFrame) -> DataFrame:
-    """``(node, group)`` for every node of ``links`` ``(a, b)``; ``group`` is the group's smallest node.
-
-    Links may repeat, point either way or lead from a node to itself; those
-    with a NULL end are ignored.  An empty table gives an empty table.
-    """
-    a, b = F.col("a"), F.col("b")
-    current = stored(
-        links.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    )
-    state = None
-    while True:
-        found = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state or found[0] == 0:
-            break
-        state = found
-        last, current = current, stored(_star(_star(current, larger=True), larger=False))
-        discard(last)
-    roots = current.select(b.alias("node"), b.alias("group")).distinct()
-    return current.select(a.alias("node"), b.alias("group")).unionByName(roots)
+    """The components of ``links``, each round's links being a table that is deleted after the next."""
+    return link_components(links, stored, discard)
 
 
 def meeting(tiles: DataFrame) -> DataFrame:
