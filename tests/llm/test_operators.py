@@ -223,6 +223,17 @@ def test_fuzzy_lines_finds_every_similar_line(spark):
     assert len(expected) > 80 and {r.row.id for r in found if r.n_removed} == expected
 
 
+def test_fuzzy_lines_of_many_words(spark):
+    """Lines of 60,000 words with one in twenty replaced are one line; with one in three replaced they are two."""
+    draw = random.Random(6)
+    vocabulary = ["".join(draw.choices("abcdefghijklmnop", k=5)) for _ in range(5000)]
+    line = draw.choices(vocabulary, k=60_000)
+    near, far = ([draw.choice(vocabulary) if draw.random() < share else w for w in line] for share in (0.05, 0.33))
+    rows = [(i, " ".join(words)) for i, words in enumerate((line, near, far))]
+    found = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "id int, text string"), "id", "text").collect()
+    assert {r.row.id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 0}
+
+
 def test_url_rules(spark):
     index = url_rules.build_index(spark, [url_rules.Rule("net", "/", "block"), url_rules.Rule("a.net", "/en/", "allow")])
     urls = ["http://x.NET/p?q", "https://b.a.net/en/1#t", "http://a.net/de", "http://net", "http://casino-win.org/", None, "a.net/", "http://xa.net/en/"]
