@@ -43,16 +43,13 @@ def train_and_predict(
     seed: int = 7,
 ) -> DataFrame:
     """Fit a random forest on ``train`` and return ``(cicid, predicted)`` for ``holdout``."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical
-    ]
+    places = [f"{c}__idx" for c in categorical]
+    # One indexer for all columns counts their values in one pass.
+    indexed = StringIndexer(inputCols=list(categorical), outputCols=places, handleInvalid="keep").fit(train)
     target = StringIndexer(inputCol=label, outputCol="__label")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}__idx" for c in categorical] + list(numeric), outputCol="__features"
-    )
-    indexed = Pipeline(stages=indexers).fit(train)
+    assembler = VectorAssembler(inputCols=[*places, *numeric], outputCol="__features")
     # A tree needs a bin for every value of a feature, the one for unknown values included.
-    bins = max([32, *(len(stage.labels) + 1 for stage in indexed.stages)])
+    bins = max([32, *(len(values) + 1 for values in indexed.labelsArray)])
     forest = RandomForestClassifier(
         labelCol="__label",
         featuresCol="__features",

@@ -24,6 +24,7 @@ from terrace.operators.decode import label_lookup
 from terrace.operators.relational import small_or_none
 from terrace.plans import analyst, climate, forecast, gold, history, jobs, places, silver, value_loss
 from terrace.plans import arrival_reports as reports
+from terrace.session import materialize
 from terrace.sources import codebook, sinks
 from terrace.sources.catalog import Layers, quote
 from terrace.sources.files import RAW_TABLES, raw_table
@@ -681,7 +682,7 @@ def visa_purpose_classifier(spark: SparkSession, folder: str) -> DataFrame:
             "airline", "arrival_date", "departure_date", "admitted_until"]
     small = small_or_none(known)
     s = silver_arrivals(spark, folder, cols).join(small if small is not None else known, "visa_purpose", "left_semi")
-    features = learn.visa_features(s)
+    features = materialize(learn.visa_features(s))  # read several times while the model is fitted
     holdout = F.col("cicid") % 10 == 7
     return learn.train_and_predict(features.filter(~holdout), features.filter(holdout))
 
