@@ -35,6 +35,8 @@ from terrace.llm.groups import linked_groups, meeting
 from terrace.llm.store import stored
 
 BITMAP_WORDS = 32
+# Sets of more elements than LARGE_SET fill that bitmap; they have one of LARGE_WORDS parts as well.
+LARGE_SET, LARGE_WORDS = 2000, 512
 # Parts of the shorter bitmap, and the largest sets for which it rules out pairs well enough.
 SIGN_WORDS, SMALL_SET = 8, 400
 # An n-gram is common when it stands in more than one in so many documents.  At most
@@ -90,6 +92,12 @@ def _common_grams(df: DataFrame, text: str, gram: int) -> np.ndarray:
     return np.sort(often.to_numpy(np.int64).view(np.uint64))
 
 
+def _parities(own: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap in which a bit is set for an odd number of elements, so that it takes more of them to fill it."""
+    places = (own & np.uint64(64 * words - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=64 * words) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(df: DataFrame, id_column: str, text: str, gram: int, percent: int, common: np.ndarray) -> DataFrame:
     """``id, text_key, n, node, bits, prefix`` per row."""
     sent = df.sparkSession.sparkContext.broadcast(common)
@@ -99,14 +107,13 @@ def _signatures(df: DataFrame, id_column: str, text: str, gram: int, percent: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = sent.value
         for batch in batches:
-            sizes, nodes, bits, prefixes = [], [], [], []
+            sizes, nodes, bits, large, prefixes = [], [], [], [], []
             for own in _sets(batch.column(1), gram):
                 n = len(own)
                 sizes.append(n)
                 nodes.append(int(tokens.mix(tokens.mix(own).sum(keepdims=True) + np.uint64(n))[0].view(np.int64)) if n else None)
-                # A bit is set for an odd number of elements, so that large sets don't fill the bitmap.
-                places = (own & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64)
-                bits.append(np.packbits((np.bincount(places, minlength=64 * BITMAP_WORDS) & 1).astype(np.uint8)).view(np.int64))
+                bits.append(_parities(own, BITMAP_WORDS))
+                large.append(_parities(own, LARGE_WORDS) if n > LARGE_SET else None)
                 length = n - -(-percent * n // 100) + 1 if n else 0
                 if len(often) and n:
                     at = np.minimum(np.searchsorted(often, own), len(often) - 1)
@@ -117,11 +124,12 @@ def _signatures(df: DataFrame, id_column: str, text: str, gram: int, percent: in
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  tokens.as_lists(np.concatenate([*bits, np.zeros(0, np.int64)]), np.arange(len(bits) + 1) * BITMAP_WORDS),
+                 pa.array(large, pa.list_(pa.int64())),
                  tokens.as_lists(np.concatenate([*prefixes, np.zeros(0, np.uint64)]), np.cumsum(lengths))],
-                names=["id", "text_key", "n", "node", "bits", "prefix"])
+                names=["id", "text_key", "n", "node", "bits", "large", "prefix"])
 
     return rows.mapInArrow(
-        run, f"id {kind}, text_key long, n long, node long, bits array<long>, prefix array<long>"
+        run, f"id {kind}, text_key long, n long, node long, bits array<long>, large array<long>, prefix array<long>"
     )
 
 
@@ -130,12 +138,16 @@ def _apart(a: Column, b: Column, parts: int) -> Column:
     return reduce(add, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(parts)])
 
 
+def _most_apart(a: Column, b: Column, percent: int) -> Column:
+    """How many elements two similar sets differ in at most.  Half of the others are common ones."""
+    both = a["n"] + b["n"]
+    return both - F.floor(2 * percent * both / (100 + percent))
+
+
 def _near_enough(a: Column, b: Column, percent: int) -> Column:
     """False where the sizes or bitmaps of two sets rule out that they are similar."""
-    both = a["n"] + b["n"]
     sizes = (100 * a["n"] >= percent * b["n"]) & (100 * b["n"] >= percent * a["n"])
-    # Sets that differ in d elements have half of what is left in common.
-    most = both - F.floor(2 * percent * both / (100 + percent))
+    most = _most_apart(a, b, percent)
     full = F.coalesce(_apart(a["bits"], b["bits"], BITMAP_WORDS) <= most, F.lit(True))
     return sizes & (_apart(a["folded"], b["folded"], SIGN_WORDS) <= most) & full
 
@@ -148,8 +160,12 @@ def _sign(largest: int = 0) -> Column:
 
 def _similar(df: DataFrame, text: str, gram: int, percent: int, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose sets are similar: first by bitmap, then by full intersection."""
-    one, two = (nodes.select(F.col("node").alias(k), _sign().alias(f"sign_{k}"), F.col("text_key").alias(f"text_{k}")) for k in "ab")
-    within = _near_enough(F.col("sign_a"), F.col("sign_b"), percent)
+    one, two = (nodes.select(F.col("node").alias(k), _sign().alias(f"sign_{k}"), F.col("text_key").alias(f"text_{k}"), F.col("large").alias(f"large_{k}")) for k in "ab")
+    a, b = F.col("sign_a"), F.col("sign_b")
+    differing = F.zip_with("large_a", "large_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    large = F.aggregate(differing, F.lit(0), lambda total, n: total + n) <= _most_apart(a, b, percent)
+    # Where one set has no large bitmap, the other is hardly larger than such a set.
+    within = _near_enough(a, b, percent) & F.coalesce(large, F.lit(True))
     near = stored(pairs.join(one, "a").join(two, "b").filter(within).select("a", "b", "text_a", "text_b"))
     wanted = near.select(F.col("text_a").alias("text_key")).unionByName(near.select(F.col("text_b").alias("text_key"))).distinct()
     if wanted.count() <= BROADCAST_IDS:
@@ -192,7 +208,7 @@ def near_copy_groups(df: DataFrame, id_column: str, text: str, gram: int = 5, pe
     """
     signed = stored(_signatures(df, id_column, text, gram, percent, _common_grams(df, text, gram)))
     nodes = stored(
-        signed.filter("n > 0").groupBy("node").agg(F.min(F.struct("text_key", "n", "bits", "prefix")).alias("s")).select("node", "s.*")
+        signed.filter("n > 0").groupBy("node").agg(F.min(F.struct("text_key", "n", "bits", "large", "prefix")).alias("s")).select("node", "s.*")
     )
     prefixes = nodes.select("node", "n", F.explode("prefix").alias("gram"))
     shared = prefixes.groupBy("gram").agg(F.count("*").alias("nodes")).filter("nodes > 1").select("gram")
