@@ -4,9 +4,9 @@ Scale notes
 -----------
 * Lookups are broadcast only after :func:`fits` has proven a row bound on
   them; past the bound the same join runs as a shuffle join.
-* Dedup aggregates the row as a struct (``min``/``max``), combined map-side
-  before its one shuffle, so a key holding a large share of the rows never
-  lands whole in one task.  The surviving row is deterministic, which keeps reruns identical.
+* Dedup counts the keys first; rows whose key occurs once stay where they are.  The others are
+  aggregated as a struct (``min``/``max``), combined map-side before the shuffle, so a key holding
+  a large share of the rows never lands whole in one task.  The surviving row is deterministic, which keeps reruns identical.
 * Dense ids are numbered inside range buckets and offset by the sizes of
   earlier buckets; nothing is pulled into a single partition.
 """
@@ -14,6 +14,7 @@ Scale notes
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,6 +161,21 @@ def _pick_one(df: DataFrame, keys: list[str], latest_by: Column | None) -> DataF
     return picked.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
 
 
+def by_repetition(df: DataFrame, keys: Sequence[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key occurs once, and rows whose key may occur more often.
+
+    Only the keys are shuffled for it, and repeated ones are sent to every task.  With more than
+    ``max_broadcast_rows`` of those, all rows are in the second part.  NULL equals NULL.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    repeated = materialize(counts.select(*(F.col(k).alias(f"__repeated_{k}") for k in keys)))
+    small = small_or_none(repeated, max_broadcast_rows)
+    if small is None:
+        return df.filter(F.lit(False)), df
+    same = reduce(Column.__and__, [df[k].eqNullSafe(F.col(f"__repeated_{k}")) for k in keys])
+    return df.join(small, same, "left_anti"), df.join(small, same, "left_semi")
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str] | None = None, latest_by: Column | None = None) -> DataFrame:
     """Keep one row per key value, all of its values from one input row.
 
@@ -168,16 +184,16 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] | None = None, latest_by: Co
     one with the largest ``latest_by`` value (NULL counts as oldest), ties
     broken by the largest row.  NULL keys form one group.
 
-    The plan is the same at every size: one scan, and one shuffle on the keys of the
-    columns that ``df`` has.  Rows of a key are combined before the shuffle, so a key
-    holding a third of the rows sends at most one row per task.
+    Only rows of repeated keys are sorted and shuffled (see :func:`by_repetition`).  Rows of a key
+    are combined before the shuffle, so a key holding a third of the rows sends at most one row per task.
     """
     if not keys:
         return df.distinct()
     keys = list(keys)
     if not [c for c in df.columns if c not in keys]:
         return df.select(*keys).distinct()
-    return _pick_one(df, keys, latest_by)
+    single, repeated = by_repetition(df, keys)
+    return single.unionByName(_pick_one(repeated, keys, latest_by))
 
 
 def surrogate_key(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace import operators as ops
+from terrace.operators import relational
 
 
 def rows(df):
@@ -127,6 +128,16 @@ def test_dedup_is_one_aggregation_with_map_side_step(spark):
     assert "partial_min" in plan and "Window" not in plan
 
 
+def test_rows_of_single_keys_are_not_shuffled(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e"), (3, None)], "k int, x string")
+    single, repeated = relational.by_repetition(df, ["k"])
+    assert rows(single) == [(2, "c"), (3, None)]
+    assert sorted(r["x"] for r in repeated.collect()) == ["a", "b", "d", "e"]
+    assert "hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+    single, repeated = relational.by_repetition(df, ["k"], max_broadcast_rows=1)
+    assert single.count() == 0 and repeated.count() == 6
+
+
 def test_surrogate_key_dense_in_byte_order(spark):
     df = spark.createDataFrame(
         [("b", "x"), ("a", "y"), ("a", "y"), ("B", "z"), (None, "q"), ("a", "x")], "s string, c string"
