@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
+# Files that one task writes at the same time, and Spark's setting for it.
+OPEN_FILES = 32
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def quote(name: str) -> str:
@@ -73,14 +76,22 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by:
     """Write ``df`` to a catalog table and return the number of rows written.
 
     The count is taken with an ``Observation`` during the write itself, so the
-    frame is computed once.
+    frame is computed once.  With ``partition_by``, a task keeps up to ``OPEN_FILES`` files open and
+    sorts only rows beyond those; without that, Spark sorts all rows first.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(quote(name))
+    conf = df.sparkSession.conf
+    before = conf.get(_OPEN_FILES)
+    if partition_by:
+        conf.set(_OPEN_FILES, str(OPEN_FILES))
+    try:
+        writer.saveAsTable(quote(name))
+    finally:
+        conf.set(_OPEN_FILES, before)
     return int(obs.get["rows"])
 
 
