@@ -234,6 +234,15 @@ def test_fuzzy_lines_of_many_words(spark):
     assert {r.row.id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 0}
 
 
+def test_fuzzy_lines_of_many_words_with_some_left_out(spark):
+    """A line of 3,000 words without its first 400 agrees in more than 80 % of the words; without 700, it doesn't."""
+    line = [f"{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i // 100 % 10]}{'abcdefghij'[i // 1000]}" for i in range(3000)]
+    for left_out, removed in ((400, 1), (700, 0)):
+        rows = [(0, " ".join(line)), (1, " ".join(line[left_out:]))]
+        found = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "id int, text string"), "id", "text").collect()
+        assert {r.row.id: r.n_removed for r in found} == {0: 0, 1: removed}
+
+
 def test_url_rules(spark):
     index = url_rules.build_index(spark, [url_rules.Rule("net", "/", "block"), url_rules.Rule("a.net", "/en/", "allow")])
     urls = ["http://x.NET/p?q", "https://b.a.net/en/1#t", "http://a.net/de", "http://net", "http://casino-win.org/", None, "a.net/", "http://xa.net/en/"]
