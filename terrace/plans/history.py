@@ -27,5 +27,7 @@ def admission_versions(arrivals: DataFrame) -> DataFrame:
     replaced = dates.withColumn("valid_to", later).filter("valid_to is not null")
     same = F.col("cicid").eqNullSafe(F.col("__cicid")) & F.col("valid_from").eqNullSafe(F.col("__from"))
     versions = versions.join(replaced, same, "left").select(*arrivals.columns, "valid_from", "valid_to")
-    single = single.select(*arrivals.columns, filed, F.lit(None).cast("date").alias("valid_to"))
+    # Minus zero becomes zero, as it does where equal records are looked for.
+    zeros = {name: F.col(name) + F.lit(0.0) for name, kind in arrivals.dtypes if kind == "double"}
+    single = single.withColumns(zeros).select(*arrivals.columns, filed, F.lit(None).cast("date").alias("valid_to"))
     return single.unionByName(versions).withColumn("is_current", F.col("valid_to").isNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terrace import functions as fn
 from terrace import operators as ops
-from terrace.plans import silver
+from terrace.plans import history, silver
 
 
 def bag(df):
@@ -147,3 +147,12 @@ def test_codebook_round_trip(spark, blocks):
     df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(lines)], "line_no bigint, line string")
     got = Counter(tuple(r) for r in lookup_from_lines(df).collect())
     assert got == Counter(expected)
+
+
+def test_versions_of_ids_with_one_and_with_several_records(spark):
+    rows = [(1.0, -0.0, "20160105"), (2.0, -0.0, None), (2.0, 0.0, None), (2.0, 3.0, "20160107"), (3.0, None, "none")]
+    found = history.admission_versions(spark.createDataFrame(rows, "cicid double, i94bir double, dtadfile string"))
+    day = "2016-01-07"
+    assert sorted((r.cicid, str(r.i94bir), str(r.valid_from), str(r.valid_to), r.is_current) for r in found.collect()) == [
+        (1.0, "0.0", "2016-01-05", "None", True), (2.0, "0.0", "None", day, False), (2.0, "3.0", day, "None", True),
+        (3.0, "None", "None", "None", True)]
