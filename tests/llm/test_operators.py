@@ -234,6 +234,17 @@ def test_fuzzy_lines_of_many_words(spark):
     assert {r.row.id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 0}
 
 
+def test_bitmaps_rule_out_long_unlike_lines(spark):
+    # Lines of made-up words, in which only the first three are the same.
+    rows = [(i, ["one", "two", "three", *(f"w{i}x{j}" for j in range(150))]) for i in range(20)]
+    words = spark.createDataFrame(rows, "line long, words array<string>")
+    codes = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(53_000)))
+    signs = fuzzy_lines._coded(words.select("line", F.size("words").alias("n_words"), codes.alias("codes"))).select("node", "sign")
+    pairs = signs.alias("a").join(signs.alias("b"), F.col("a.node") <= F.col("b.node"))
+    possible = pairs.filter(fuzzy_lines._possible(F.col("a.sign"), F.col("b.sign"), 80)).select("a.node", "b.node")
+    assert sorted(map(tuple, possible.collect())) == [(i, i) for i in range(20)]
+
+
 def test_fuzzy_lines_of_many_words_with_some_left_out(spark):
     """A line of 3,000 words without its first 400 agrees in more than 80 % of the words; without 700, it doesn't."""
     line = [f"{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i // 100 % 10]}{'abcdefghij'[i // 1000]}" for i in range(3000)]
