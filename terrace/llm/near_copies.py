@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm import tokens
 from terrace.llm.groups import linked_groups, meeting
-from terrace.llm.store import stored
+from terrace.llm.store import discard, stored
 
 BITMAP_WORDS = 32
 # Sets of more elements than LARGE_SET fill that bitmap; they have one of LARGE_WORDS parts as well.
@@ -144,29 +144,38 @@ def _most_apart(a: Column, b: Column, percent: int) -> Column:
     return both - F.floor(2 * percent * both / (100 + percent))
 
 
+def _sizes_near(a: Column, b: Column, percent: int) -> Column:
+    """False where the sizes of two sets rule out that they are similar."""
+    return (100 * a["n"] >= percent * b["n"]) & (100 * b["n"] >= percent * a["n"])
+
+
 def _near_enough(a: Column, b: Column, percent: int) -> Column:
     """False where the sizes or bitmaps of two sets rule out that they are similar."""
-    sizes = (100 * a["n"] >= percent * b["n"]) & (100 * b["n"] >= percent * a["n"])
     most = _most_apart(a, b, percent)
     full = F.coalesce(_apart(a["bits"], b["bits"], BITMAP_WORDS) <= most, F.lit(True))
-    return sizes & (_apart(a["folded"], b["folded"], SIGN_WORDS) <= most) & full
+    return _sizes_near(a, b, percent) & (_apart(a["folded"], b["folded"], SIGN_WORDS) <= most) & full
 
 
-def _sign(largest: int = 0) -> Column:
-    """Size and bitmaps of a node.  One of fewer parts, with the parity of several bits in each, does for sets of up to ``largest`` elements."""
+def _sign() -> Column:
+    """Size and bitmaps of a node.  One of fewer parts, with the parity of several bits in each, does for sets of up to ``SMALL_SET`` elements."""
     folded = [reduce(Column.bitwiseXOR, [F.get("bits", F.lit(j)) for j in range(i, BITMAP_WORDS, SIGN_WORDS)]) for i in range(SIGN_WORDS)]
-    return F.struct("n", F.array(*folded).alias("folded"), F.when(F.col("n") > largest, F.col("bits")).alias("bits"))
+    return F.struct("n", F.array(*folded).alias("folded"), F.when(F.col("n") > SMALL_SET, F.col("bits")).alias("bits"))
 
 
 def _similar(df: DataFrame, text: str, gram: int, percent: int, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose sets are similar: first by bitmap, then by full intersection."""
-    one, two = (nodes.select(F.col("node").alias(k), _sign().alias(f"sign_{k}"), F.col("text_key").alias(f"text_{k}"), F.col("large").alias(f"large_{k}")) for k in "ab")
+    one, two = (nodes.select(F.col("node").alias(k), F.struct("n", "bits").alias(f"sign_{k}"), F.col("text_key").alias(f"text_{k}")) for k in "ab")
     a, b = F.col("sign_a"), F.col("sign_b")
+    within = _sizes_near(a, b, percent) & (_apart(a["bits"], b["bits"], BITMAP_WORDS) <= _most_apart(a, b, percent))
+    near = stored(pairs.join(one, "a").join(two, "b").filter(within).select(
+        "a", "b", "text_a", "text_b", F.when(F.least(a["n"], b["n"]) > LARGE_SET, _most_apart(a, b, percent)).alias("most")))
+    # Large bitmaps are read for the pairs that are left.  Where one set has none, the other is hardly larger than such a set.
+    one, two = (nodes.filter("large is not null").select(F.col("node").alias(k), F.col("large").alias(f"large_{k}")) for k in "ab")
     differing = F.zip_with("large_a", "large_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    large = F.aggregate(differing, F.lit(0), lambda total, n: total + n) <= _most_apart(a, b, percent)
-    # Where one set has no large bitmap, the other is hardly larger than such a set.
-    within = _near_enough(a, b, percent) & F.coalesce(large, F.lit(True))
-    near = stored(pairs.join(one, "a").join(two, "b").filter(within).select("a", "b", "text_a", "text_b"))
+    large = near.filter("most is not null").join(one, "a").join(two, "b").filter(
+        F.aggregate(differing, F.lit(0), lambda total, n: total + n) <= F.col("most"))
+    before, near = near, stored(near.filter("most is null").drop("most").unionByName(large.select("a", "b", "text_a", "text_b")))
+    discard(before)
     wanted = near.select(F.col("text_a").alias("text_key")).unionByName(near.select(F.col("text_b").alias("text_key"))).distinct()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
@@ -210,20 +219,27 @@ def near_copy_groups(df: DataFrame, id_column: str, text: str, gram: int = 5, pe
     nodes = stored(
         signed.filter("n > 0").groupBy("node").agg(F.min(F.struct("text_key", "n", "bits", "large", "prefix")).alias("s")).select("node", "s.*")
     )
-    prefixes = nodes.select("node", "n", F.explode("prefix").alias("gram"))
-    shared = prefixes.groupBy("gram").agg(F.count("*").alias("nodes")).filter("nodes > 1").select("gram")
+    # The rest needs the documents' nodes only.
+    places = stored(signed.select("id", "text_key", F.col("n").alias("n_shingles"), "node"))
+    discard(signed)
+    prefixes = nodes.select("node", "n", F.explode("prefix").alias("gram")).repartition("gram")  # once, for both the counts and the join
     # Similar sets differ in size by less than one band, so they meet in the larger one's band or the next.
     width = max(math.log(100 / percent), 0.01) + 1e-9
-    band = F.floor(F.log(F.col("n").cast("double")) / width).cast("int")
-    tiles = prefixes.join(shared, "gram").select(
-        "node", F.explode(F.array(band, band + 1)).alias("band"), "gram"
-    ).select("node", F.lit(0).alias("band"), F.xxhash64("gram", "band").alias("tile"))
+
+    def band(n: str) -> Column:
+        return F.floor(F.log(F.col(n).cast("double")) / width).cast("int")
+
+    shared = prefixes.groupBy("gram").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"), F.min("n").alias("least"), F.max("n").alias("most")
+    ).filter("first <> last").select("gram", (band("most") - band("least") < 2).alias("close"))
+    # Sets in neighbouring bands need no tiles of their own.
+    bands = F.when(F.col("close"), F.array(F.lit(-1))).otherwise(F.array(band("n"), band("n") + 1))
+    tiles = prefixes.join(shared, "gram").select("node", F.explode(bands).alias("band"), "gram").select(
+        "node", F.lit(0).alias("band"), F.xxhash64("gram", "band").alias("tile"))
     found = linked_groups(
-        meeting(tiles), nodes.select("node", _sign(SMALL_SET).alias("sign")), lambda pairs: _similar(df, text, gram, percent, pairs, nodes),
+        meeting(tiles), nodes.select("node", _sign().alias("sign")), lambda pairs: _similar(df, text, gram, percent, pairs, nodes),
         lambda a, b: _near_enough(a, b, percent))
-    placed = signed.select("id", "text_key", F.col("n").alias("n_shingles"), "node").join(
-        found.withColumnRenamed("group", "root"), "node", "left"
-    ).withColumn("root", F.coalesce("root", "node"))
+    placed = places.join(found.withColumnRenamed("group", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.filter("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     return placed.join(least, "root", "left").select(
         "id", "text_key", "root", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("least")).alias("group")
